@@ -60,3 +60,11 @@ def local_path(uri: str) -> str:
 def ensure_local_dir(path: str) -> None:
     """Create a local folder if it is absent (used for local-only paths)."""
     os.makedirs(local_path(path), exist_ok=True)
+
+
+def ensure_dir(spark: SparkSession, path: str) -> None:
+    """Create ``path`` (on any file system Spark can reach) if it is absent."""
+    from pyarrow import fs as pafs
+
+    filesystem, target = pafs.FileSystem.from_uri(qualified_uri(spark, path))
+    filesystem.create_dir(target, recursive=True)

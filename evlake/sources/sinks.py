@@ -14,22 +14,34 @@ from evlake.functions import quoted, relative_path
 from evlake.session import qualified_uri
 
 
-def partition_for_write(df: DataFrame, cols: Sequence[str], spread: int = 8) -> DataFrame:
-    """Shuffle rows so that each partition value is written by at most ``spread`` tasks.
-
-    Rows are hash-partitioned on the partition columns plus a salt taken from a
-    hash of the whole row (deterministic, so a retried task sees the same rows).
-    A hot value is thus split over ``spread`` tasks instead of one, and a column
-    with very many values (one folder per value) is written by all tasks in
-    parallel, with about one file per folder.
+def partition_for_write(df: DataFrame, cols: Sequence[str], layout: str | None = None) -> DataFrame:
+    """Shuffle rows before a write partitioned by ``cols``.
+
+    Two layouts:
+
+    - ``"rebalance"``: an AQE rebalance on the partition columns. AQE sizes the
+      write tasks from the measured data and splits a skewed (hot) partition
+      value over several tasks. Right for few partition values, such as years.
+    - ``"hash"``: hash partitioning into ``spark.sql.shuffle.partitions`` tasks.
+      Right for very many small partition values (one folder per value, such as
+      a timestamp), where the cost is per file and all tasks should write in
+      parallel; each value lands in one task, so it gets one file.
+
+    Without ``layout`` the choice is made from an estimate of the number of
+    partition values (a HyperLogLog pass over the partition columns only): more
+    than ten values per shuffle partition means ``"hash"``.
     """
     spark = df.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(quoted(c)) for c in cols]
-    if spread > 1:
-        row_hash = F.xxhash64(*[F.col(quoted(c)) for c in df.columns])
-        keys.append(F.pmod(row_hash, F.lit(spread)))
-    return df.repartition(n, *keys)
+    if layout is None:
+        est = df.select(F.approx_count_distinct(F.struct(*keys)).alias("d")).collect()[0]["d"]
+        layout = "hash" if est > 10 * n else "rebalance"
+    if layout == "hash":
+        return df.repartition(n, *keys)
+    if layout == "rebalance":
+        return df.hint("rebalance", *cols)
+    raise ValueError(f"unknown layout {layout!r}")
 
 
 def write_parquet(
@@ -37,17 +49,16 @@ def write_parquet(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
-    spread: int = 8,
+    layout: str | None = None,
 ) -> None:
     """Write ``df`` as Parquet in ``mode`` (``overwrite`` or ``append``), optionally partitioned.
 
-    Partitioned writes first go through :func:`partition_for_write`, which bounds
-    the number of files per folder by ``spread`` and keeps every task busy.
+    Partitioned writes first go through :func:`partition_for_write`.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
     cols = list(partition_by or [])
-    out = partition_for_write(df, cols, spread) if cols else df
+    out = partition_for_write(df, cols, layout) if cols else df
     writer = out.write.mode(mode)
     if cols:
         writer = writer.partitionBy(*cols)

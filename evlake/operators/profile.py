@@ -231,3 +231,15 @@ def top_k(df: DataFrame, column: str = "county", k: int = 20) -> DataFrame:
 
 
 DESCRIBE_DEFAULT_COLUMNS = tuple(NUMERIC_FIELDS)
+
+
+# Reference SQL (DuckDB) over the view ``registrations``.
+PROFILE_SHAPE_SQL = "SELECT COUNT(*)::BIGINT AS rows, 28::INTEGER AS columns FROM registrations"
+VALUE_COUNTS_SQL = (
+    "SELECT county AS value, COUNT(*)::BIGINT AS count FROM registrations WHERE county IS NOT NULL "
+    "GROUP BY county ORDER BY count DESC, value ASC"
+)
+TOP_COUNTIES_SQL = (
+    "SELECT county, COUNT(*)::BIGINT AS count FROM registrations WHERE county IS NOT NULL "
+    "GROUP BY county ORDER BY count DESC, county ASC LIMIT 20"
+)

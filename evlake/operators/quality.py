@@ -279,3 +279,23 @@ def checked(df: DataFrame, findings: Mapping[str, DataFrame] | None = None) -> D
     for label, frame in (findings or {}).items():
         log_findings(frame, label)
     return df
+
+
+# Reference SQL (DuckDB) over the views ``registrations``, ``registration_deltas`` and ``state_names``.
+CHECK_PRIMARY_KEY_SQL = (
+    "SELECT sid, COUNT(*)::BIGINT AS occurrences FROM registrations GROUP BY sid "
+    "HAVING sid IS NULL OR COUNT(*) > 1"
+)
+CHECK_FOREIGN_KEYS_SQL = (
+    "SELECT 'registrations.state' AS link, state AS value, COUNT(*)::BIGINT AS occurrences "
+    "FROM registrations WHERE state IS NOT NULL "
+    "AND state NOT IN (SELECT state_abbreviation FROM state_names) GROUP BY state "
+    "UNION ALL "
+    "SELECT 'registration_deltas.state' AS link, state AS value, COUNT(*)::BIGINT AS occurrences "
+    "FROM registration_deltas WHERE state IS NOT NULL "
+    "AND state NOT IN (SELECT state_abbreviation FROM state_names) GROUP BY state"
+)
+CHECK_DUPLICATES_SQL = (
+    "SELECT 'duplicates' AS check, 'sid' AS subject, "
+    "(COUNT(*) - COUNT(DISTINCT {'k': sid}))::BIGINT AS violations FROM registrations"
+)

@@ -391,3 +391,27 @@ def incremental_load(
         f"{out_root.rstrip('/')}/ev_registration_rejects"
     )
     return final
+
+
+# Reference SQL (DuckDB) of the standalone dimensions, over ``registrations`` and ``state_names``.
+NORM_STATE_SQL = (
+    "SELECT (ROW_NUMBER() OVER (ORDER BY m.state))::INTEGER AS state_id, m.state AS state_abbreviation, "
+    "COALESCE(n.state_name, m.state) AS state_name "
+    "FROM (SELECT DISTINCT state FROM registrations WHERE state IS NOT NULL) m "
+    "LEFT JOIN state_names n ON n.state_abbreviation = m.state"
+)
+NORM_UTILITY_SQL = (
+    "SELECT (ROW_NUMBER() OVER (ORDER BY electric_utility))::INTEGER AS electric_utility_id, "
+    "electric_utility AS electric_utility_name "
+    "FROM (SELECT DISTINCT electric_utility FROM registrations WHERE electric_utility IS NOT NULL)"
+)
+NORM_POSTAL_CODE_SQL = (
+    "SELECT (ROW_NUMBER() OVER (ORDER BY zip_code))::INTEGER AS postal_code_id, zip_code AS postal_code "
+    "FROM (SELECT DISTINCT zip_code FROM registrations WHERE zip_code IS NOT NULL)"
+)
+NORM_COUNTY_SQL = (
+    "WITH s AS (" + NORM_STATE_SQL + "), "
+    "m AS (SELECT DISTINCT r.county AS county_name, s.state_id FROM registrations r "
+    "JOIN s ON s.state_abbreviation = r.state WHERE r.county IS NOT NULL) "
+    "SELECT (ROW_NUMBER() OVER (ORDER BY county_name, state_id))::INTEGER AS county_id, county_name, state_id FROM m"
+)

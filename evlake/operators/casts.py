@@ -19,7 +19,7 @@ def cast_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_FIELDS) -> Data
     return df.withColumns({c: text_to_int(quoted(c)) for c in columns})
 
 
-def _duckdb_text_to_int(column: str) -> str:
+def duckdb_text_to_int(column: str) -> str:
     number = f"regexp_extract({column}, '^\\s*([+-]?([0-9]+([.][0-9]*)?|[.][0-9]+))\\s*$', 1)"
     return f"TRY_CAST(trunc(TRY_CAST(NULLIF({number}, '') AS DECIMAL(38,18))) AS INTEGER)"
 
@@ -28,11 +28,11 @@ def _duckdb_text_to_int(column: str) -> str:
 TYPED_REGISTRATIONS_SQL = (
     "SELECT sid, id, position, created_at, created_meta, updated_at, updated_meta, meta, vin_1_10, "
     "county, city, state, zip_code, model_year, make, model, ev_type, cafv_type, "
-    f"{_duckdb_text_to_int('electric_range')} AS electric_range, "
-    f"{_duckdb_text_to_int('base_msrp')} AS base_msrp, "
+    f"{duckdb_text_to_int('electric_range')} AS electric_range, "
+    f"{duckdb_text_to_int('base_msrp')} AS base_msrp, "
     "legislative_district, dol_vehicle_id, geocoded_column, electric_utility, census_tract_2020, "
-    f"{_duckdb_text_to_int('computed_region_x4ys_rtnd')} AS computed_region_x4ys_rtnd, "
-    f"{_duckdb_text_to_int('computed_region_fny7_vc3j')} AS computed_region_fny7_vc3j, "
-    f"{_duckdb_text_to_int('computed_region_8ddd_yn5v')} AS computed_region_8ddd_yn5v "
+    f"{duckdb_text_to_int('computed_region_x4ys_rtnd')} AS computed_region_x4ys_rtnd, "
+    f"{duckdb_text_to_int('computed_region_fny7_vc3j')} AS computed_region_fny7_vc3j, "
+    f"{duckdb_text_to_int('computed_region_8ddd_yn5v')} AS computed_region_8ddd_yn5v "
     "FROM registrations"
 )

@@ -31,3 +31,18 @@ def latest_registrations(
     )
     unkeyed = df.where(k.isNull()).dropDuplicates()
     return keyed.unionByName(unkeyed)
+
+
+def _latest_sql() -> str:
+    from evlake.operators.casts import TYPED_REGISTRATIONS_SQL
+
+    return (
+        f"WITH typed AS ({TYPED_REGISTRATIONS_SQL}) "
+        "SELECT * EXCLUDE (rn) FROM (SELECT *, ROW_NUMBER() OVER "
+        "(PARTITION BY sid ORDER BY TRY_CAST(updated_at AS BIGINT) DESC) AS rn FROM typed WHERE sid IS NOT NULL) "
+        "WHERE rn = 1 UNION ALL SELECT DISTINCT * FROM typed WHERE sid IS NULL"
+    )
+
+
+# Reference SQL (DuckDB) over the view ``registrations``.
+LATEST_REGISTRATIONS_SQL = _latest_sql()

@@ -243,3 +243,18 @@ TOP_COUNTIES_SQL = (
     "SELECT county, COUNT(*)::BIGINT AS count FROM registrations WHERE county IS NOT NULL "
     "GROUP BY county ORDER BY count DESC, county ASC LIMIT 20"
 )
+
+
+def _per_column_sql(template: str) -> str:
+    from evlake.schemas import RECORD_FIELDS
+
+    return " UNION ALL ".join(template.format(c=c) for c in RECORD_FIELDS)
+
+
+PROFILE_DISTINCT_SQL = _per_column_sql(
+    "SELECT '{c}' AS column, COUNT(DISTINCT \"{c}\")::BIGINT AS distinct_count, "
+    "COUNT(*)::BIGINT AS row_count FROM registrations"
+)
+PROFILE_MISSING_SQL = _per_column_sql(
+    "SELECT '{c}' AS column, (COUNT(*) FILTER (WHERE \"{c}\" IS NULL))::BIGINT AS missing FROM registrations"
+)

@@ -299,3 +299,20 @@ CHECK_DUPLICATES_SQL = (
     "SELECT 'duplicates' AS check, 'sid' AS subject, "
     "(COUNT(*) - COUNT(DISTINCT {'k': sid}))::BIGINT AS violations FROM registrations"
 )
+
+
+def _typed_cte() -> str:
+    from evlake.operators.casts import TYPED_REGISTRATIONS_SQL
+
+    return f"WITH typed AS ({TYPED_REGISTRATIONS_SQL}) "
+
+
+CHECK_NULLS_SQL = _typed_cte() + " UNION ALL ".join(
+    f"SELECT 'nulls' AS check, '{c}' AS subject, "
+    f"(COUNT(*) FILTER (WHERE {c} IS NULL))::BIGINT AS violations FROM typed"
+    for c in NUMERIC_FIELDS
+)
+CHECK_RANGE_SQL = _typed_cte() + (
+    "SELECT 'range' AS check, 'electric_range' AS subject, "
+    "(COUNT(*) FILTER (WHERE electric_range < 0 OR electric_range > 1000))::BIGINT AS violations FROM typed"
+)

@@ -415,3 +415,52 @@ NORM_COUNTY_SQL = (
     "JOIN s ON s.state_abbreviation = r.state WHERE r.county IS NOT NULL) "
     "SELECT (ROW_NUMBER() OVER (ORDER BY county_name, state_id))::INTEGER AS county_id, county_name, state_id FROM m"
 )
+
+
+def _model_sql() -> str:
+    from evlake.operators.casts import TYPED_REGISTRATIONS_SQL, duckdb_text_to_int
+
+    return (
+        f"WITH typed AS ({TYPED_REGISTRATIONS_SQL}), "
+        f"m AS (SELECT DISTINCT make, model, {duckdb_text_to_int('model_year')} AS model_year, "
+        "ev_type AS electric_vehicle_type, TRY_CAST(base_msrp AS DECIMAL(10,2)) AS base_msrp FROM typed) "
+        "SELECT (ROW_NUMBER() OVER (ORDER BY make, model, model_year, electric_vehicle_type, base_msrp))::INTEGER "
+        "AS model_id, make, model, model_year, electric_vehicle_type, base_msrp FROM m "
+        "WHERE make IS NOT NULL AND model IS NOT NULL AND model_year IS NOT NULL "
+        "AND electric_vehicle_type IS NOT NULL AND base_msrp IS NOT NULL"
+    )
+
+
+NORM_MODEL_SQL = _model_sql()
+_STATE_COUNTY = (
+    "WITH s AS (" + NORM_STATE_SQL + "), c AS (" + NORM_COUNTY_SQL + ") "
+)
+NORM_CITY_SQL = _STATE_COUNTY + (
+    ", m AS (SELECT DISTINCT r.city AS city_name, c.county_id, s.state_id FROM registrations r "
+    "JOIN s ON s.state_abbreviation = r.state JOIN c ON c.county_name = r.county AND c.state_id = s.state_id "
+    "WHERE r.city IS NOT NULL) "
+    "SELECT (ROW_NUMBER() OVER (ORDER BY city_name, county_id, state_id))::INTEGER AS city_id, "
+    "city_name, county_id, state_id FROM m"
+)
+NORM_DISTRICT_SQL = (
+    "WITH s AS (" + NORM_STATE_SQL + "), "
+    "m AS (SELECT DISTINCT r.legislative_district AS district_number, s.state_id FROM registrations r "
+    "JOIN s ON s.state_abbreviation = r.state WHERE r.legislative_district IS NOT NULL) "
+    "SELECT (ROW_NUMBER() OVER (ORDER BY district_number, state_id))::INTEGER AS legislative_district_id, "
+    "district_number, state_id FROM m"
+)
+NORM_CENSUS_TRACT_SQL = _STATE_COUNTY + (
+    ", m AS (SELECT DISTINCT r.census_tract_2020 AS census_tract, c.county_id, s.state_id FROM registrations r "
+    "JOIN s ON s.state_abbreviation = r.state JOIN c ON c.county_name = r.county AND c.state_id = s.state_id "
+    "WHERE r.census_tract_2020 IS NOT NULL) "
+    "SELECT (ROW_NUMBER() OVER (ORDER BY census_tract, county_id, state_id))::INTEGER AS census_tract_id, "
+    "census_tract, county_id, state_id FROM m"
+)
+SURROGATE_KEYS_SQL = (
+    "WITH b1 AS (" + NORM_UTILITY_SQL + "), "
+    "n AS (SELECT DISTINCT electric_utility AS electric_utility_name FROM registration_deltas "
+    "WHERE electric_utility IS NOT NULL AND electric_utility NOT IN (SELECT electric_utility_name FROM b1)) "
+    "SELECT electric_utility_id, electric_utility_name FROM b1 UNION ALL "
+    "SELECT ((SELECT COALESCE(MAX(electric_utility_id), 0) FROM b1) "
+    "+ ROW_NUMBER() OVER (ORDER BY electric_utility_name))::INTEGER, electric_utility_name FROM n"
+)

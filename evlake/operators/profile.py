@@ -258,3 +258,35 @@ PROFILE_DISTINCT_SQL = _per_column_sql(
 PROFILE_MISSING_SQL = _per_column_sql(
     "SELECT '{c}' AS column, (COUNT(*) FILTER (WHERE \"{c}\" IS NULL))::BIGINT AS missing FROM registrations"
 )
+
+
+def _describe_sql() -> str:
+    from evlake.operators.casts import TYPED_REGISTRATIONS_SQL
+
+    parts = [
+        f"SELECT '{c}' AS column, COUNT({c})::BIGINT AS count, AVG({c})::DOUBLE AS mean, "
+        f"STDDEV_SAMP({c})::DOUBLE AS std, MIN({c})::DOUBLE AS min, "
+        f"QUANTILE_CONT({c}, 0.25)::DOUBLE AS p25, QUANTILE_CONT({c}, 0.5)::DOUBLE AS p50, "
+        f"QUANTILE_CONT({c}, 0.75)::DOUBLE AS p75, MAX({c})::DOUBLE AS max FROM typed"
+        for c in NUMERIC_FIELDS
+    ]
+    return f"WITH typed AS ({TYPED_REGISTRATIONS_SQL}) " + " UNION ALL ".join(parts)
+
+
+PROFILE_DESCRIBE_SQL = _describe_sql()
+def _missing_fraction_sql() -> str:
+    from evlake.schemas import RECORD_FIELDS
+
+    parts = [
+        f"SELECT '{c}' AS col, {i} AS position, "
+        f"(COUNT(*) FILTER (WHERE \"{c}\" IS NULL))::DOUBLE / NULLIF(COUNT(*), 0) AS fraction FROM registrations"
+        for i, c in enumerate(RECORD_FIELDS)
+    ]
+    return (
+        "WITH m AS (" + " UNION ALL ".join(parts) + ") "
+        'SELECT col AS "column", fraction FROM m WHERE fraction IS NOT NULL AND fraction <> 1.0 '
+        "ORDER BY fraction DESC, position"
+    )
+
+
+PROFILE_MISSING_FRACTION_SQL = _missing_fraction_sql()

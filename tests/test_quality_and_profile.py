@@ -124,4 +124,3 @@ def test_preview_and_top_k(spark):
     assert first == ["r1", "r2", "r3"]
     top = [tuple(r) for r in profile.top_k(typed, "county", 1).collect()]
     assert top == [("North", 4)]
-    assert isinstance(pd.DataFrame, type)

@@ -27,11 +27,13 @@ from evlake.llm.words import Words, full_runs, mix, read_words, rolling
 from evlake.session import checkpoint_dir
 
 #: Frequent shingles that are ordered last; more of them would only save time.
-MAX_FREQUENT = 50_000
+MAX_FREQUENT = 200_000
+_COUNTED_BYTES = 8_000_000
 #: A side of at most so many (key, key) rows, 32 MB, is sent to all executors.
 BROADCAST_ROWS = 2_000_000
 _TOP = np.uint64(1 << 63)
 _LEADER_SHINGLES = 6
+_LEADER_ROUNDS = 2
 
 
 def _shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -48,11 +50,11 @@ def _shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
 
 
 def _frequent(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles found in one text of 150 or more of a chunk, with their number of texts."""
+    """Shingles found in several texts of a chunk, with their number of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in read_words(batch.column(0)):
+            for words in read_words(batch.column(0), chunk_bytes=_COUNTED_BYTES):
                 runs = full_runs(words, size)
                 hashes = rolling(words.hashes, size)[runs] >> np.uint64(1)
                 texts = words.text_of()[runs].astype(np.uint64)
@@ -61,7 +63,7 @@ def _frequent(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 fresh = np.ones(len(hashes), dtype=bool)
                 fresh[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
                 found, counts = np.unique(hashes[fresh], return_counts=True)
-                often = counts >= max(3, words.rows // 150)
+                often = counts >= 4
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found[often].view(np.int64)), pa.array(counts[often])],
                     names=["shingle", "texts"],
@@ -200,21 +202,30 @@ def similar_components(
     keyed = classes.withColumn("group", F.xxhash64("n", "prefix"))
     members = keyed.select("node", "n", "group", "prefix").checkpoint()
 
-    # First round: a leader for each group of classes and for each low shingle.
+    # First rounds: a leader for each group of classes and for each low shingle.
     low = members.select(
         "node", F.explode(F.concat(
             F.slice("prefix", 1, _LEADER_SHINGLES), F.array("group")
         )).alias("key"),
     )
-    leaders = low.groupBy("key").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("f"))
-    near = (
-        low.join(leaders.where("f > 1"), "key").where("a < node")
-        .groupBy("node", "a").agg(F.count(F.lit(1)).alias("shared"))
-        .groupBy("node").agg(F.max_by("a", F.struct("shared", -F.col("a"))).alias("a"))
-        .select("a", F.col("node").alias("b"))
-    )
-    links = _verify_pairs(texts, near, shingle_words, least)
-    joined = connected_components(links)
+    links, joined = None, None
+    for turn in range(_LEADER_ROUNDS):
+        parts = low.withColumn("part", F.col("node")) if joined is None else low.join(
+            joined, "node", "left"
+        ).select("node", "key", F.coalesce("component", "node").alias("part"))
+        first = F.struct(F.xxhash64("node", F.lit(turn)), "node", "part")
+        leaders = parts.groupBy("key").agg(
+            F.min(first).alias("first"), F.count(F.lit(1)).alias("f")
+        ).where("f > 1").select("key", F.expr("first.node as a"), F.expr("first.part as part_a"))
+        near = (
+            parts.join(leaders, "key").where("part != part_a")
+            .groupBy("node", "a").agg(F.count(F.lit(1)).alias("shared"))
+            .groupBy("node").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+            .select("a", F.col("node").alias("b"))
+        )
+        found = _verify_pairs(texts, near, shingle_words, least)
+        links = found if links is None else links.union(found)
+        joined = connected_components(links)
 
     # Full round: every pair of groups that shares a prefix shingle and isn't joined yet.
     placed = members.join(joined, "node", "left").withColumn(
@@ -232,16 +243,16 @@ def similar_components(
     x, y = tokens.alias("x"), tokens.alias("y")
     shared = (
         x.join(y, F.expr(
-            f"x.key = y.key and x.part != y.part and x.entry < y.entry"
-            f" and x.n + 1e-6 >= {t} * y.n and y.n + 1e-6 >= {t} * x.n"
+            f"x.key = y.key and x.part != y.part and x.n + 1e-6 >= {t} * y.n"
+            " and (x.n < y.n or x.n = y.n and x.entry < y.entry)"
         ))
         .groupBy(
             F.col("x.entry").alias("a"), F.col("y.entry").alias("b"),
-            F.greatest(F.expr("x.n - x.p"), F.expr("y.n - y.p")).alias("rest"),
             F.expr("x.n + y.n").alias("total"),
+            F.greatest(F.expr("x.n - x.p"), F.expr("y.n - y.p")).alias("rest"),
         )
         .agg(F.count(F.lit(1)).alias("shared"))
-        .where(f"shared + rest + 1e-6 >= total * ({t}) / (1 + {t})")
+        .where(f"shared + rest + 1e-6 >= total * {t} / (1 + {t})")
         .select("a", "b")
     )
     first = placed.select(F.col("entry").alias("a"), F.col("node").alias("node_a"))

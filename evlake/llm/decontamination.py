@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.llm.similar_sets import small_or_shuffled
+from evlake.llm.joins import small_or_shuffled, without_rows
 from evlake.llm.words import Words, full_runs, hash_ranges, read_words, rolling
 
 #: Units of measure, replaced by a placeholder after a number.
@@ -187,12 +187,7 @@ def find_leaks(
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaked = find_leaks(docs, benchmark).select(F.col("node").alias("_leaked")).distinct()
-    node = F.xxhash64("doc_id", "text")
-    kept = docs.join(
-        small_or_shuffled(leaked.checkpoint()), node == F.col("_leaked"), "left_anti"
-    )
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+    return without_rows(docs, find_leaks(docs, benchmark))
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:

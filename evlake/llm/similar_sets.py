@@ -23,14 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlake.llm.components import connected_components
+from evlake.llm.joins import small_or_shuffled, without_rows
 from evlake.llm.words import Words, full_runs, mix, read_words, rolling
 from evlake.session import checkpoint_dir
 
 #: Frequent shingles that are ordered last; more of them would only save time.
 MAX_FREQUENT = 200_000
 _COUNTED_BYTES = 8_000_000
-#: A side of at most so many (key, key) rows, 32 MB, is sent to all executors.
-BROADCAST_ROWS = 2_000_000
 _TOP = np.uint64(1 << 63)
 _LEADER_SHINGLES = 6
 _LEADER_ROUNDS = 2
@@ -134,11 +133,6 @@ def _verified(
     return verify
 
 
-def small_or_shuffled(frame: DataFrame, rows: int = BROADCAST_ROWS) -> DataFrame:
-    """A checkpointed frame, marked for broadcast only if it has at most ``rows`` rows."""
-    return F.broadcast(frame) if frame.count() <= rows else frame
-
-
 def _verify_pairs(texts: DataFrame, pairs: DataFrame, size: int, least: Fraction) -> DataFrame:
     """Join the texts of candidate pairs (a, b) and keep the true links, checkpointed."""
     pairs = pairs.checkpoint()
@@ -288,12 +282,8 @@ def keep_one_per_component(
     where another row of their component has one. All input columns are returned.
     """
     found = similar_components(docs, id_col, text_col, shingle_words, similarity)
-    dropped = found.where(
-        (F.col("n_shingles") > 0) & ~F.col(id_col).eqNullSafe(F.col("component_id"))
-    ).select(F.col("node").alias("_dropped")).distinct().checkpoint()
-    node = F.xxhash64(f"`{id_col}`", f"`{text_col}`")
-    kept = docs.join(small_or_shuffled(dropped), node == F.col("_dropped"), "left_anti")
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+    copies = (F.col("n_shingles") > 0) & ~F.col(id_col).eqNullSafe(F.col("component_id"))
+    return without_rows(docs, found.where(copies), id_col, text_col)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.llm.similar_sets import small_or_shuffled
+from evlake.llm.joins import small_or_shuffled
 from evlake.session import checkpoint_dir, fresh_work_dir
 
 #: Records of one archive are read together if no more than GAP bytes lie between them.

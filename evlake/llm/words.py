@@ -153,6 +153,14 @@ def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def hash_spans(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each span of consecutive values; equal spans get equal hashes."""
+    size = len(values)
+    sums = np.zeros(size + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(_STEP, size)[:size], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, size + 1)[starts])
+
+
 def full_runs(words: Words, size: int) -> np.ndarray:
     """Start words of the runs of ``size`` words that stay inside one text."""
     n = len(words.hashes) - size + 1

@@ -9,15 +9,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.llm import decontamination, packing, similar_sets
+from evlake.llm import decontamination, packing, repeated_passages, similar_sets, toxicity
 from evlake.session import fresh_work_dir
 
 
+def toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents that are predicted to be toxic."""
+    return toxicity.without_toxic(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group with similar sets of 5-word shingles."""
     return similar_sets.keep_one_per_component(docs, shingle_words=5, similarity="0.8")
 
 
+def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Cut out sequences of 35 words that occur more than once, and count characters anew."""
+    cut = repeated_passages.remove_repeats(docs)
+    changed = F.col("n_removed") > 0
+    return cut.withColumn(
+        "n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
+    ).select(*docs.columns)
+
+
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
@@ -30,7 +44,9 @@ def batches(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxic_documents", toxic_documents),
     ("near_duplicates", near_duplicates),
+    ("repeated_text", repeated_text),
     ("benchmark_passages", benchmark_passages),
     ("batches", batches),
 ]

@@ -173,15 +173,12 @@ def similar_components(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
         F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("node"),
     )
-    frequent = np.array(
-        sorted(
-            r["shingle"]
-            for r in texts.select("text")
-            .mapInArrow(_frequent(shingle_words), "shingle bigint, texts bigint")
-            .groupBy("shingle").agg(F.sum("texts").alias("texts"))
-            .orderBy(F.desc("texts"), "shingle").limit(MAX_FREQUENT).collect()
-        ),
-        dtype=np.int64,
+    frequent = np.sort(
+        texts.select("text")
+        .mapInArrow(_frequent(shingle_words), "shingle bigint, texts bigint")
+        .groupBy("shingle").agg(F.sum("texts").alias("texts"))
+        .orderBy(F.desc("texts"), "shingle").limit(MAX_FREQUENT)
+        .select("shingle").toArrow().column("shingle").to_numpy()
     ).view(np.uint64)
     id_type = texts.schema["id"].dataType.simpleString()
     index = texts.mapInArrow(
@@ -190,11 +187,10 @@ def similar_components(
     ).checkpoint()
 
     # Equal sets are one class; classes with equal size and prefix are one group.
-    classes = index.where("n > 0").groupBy("n", "print").agg(
-        F.min("node").alias("node"), F.min_by("prefix", "node").alias("prefix")
-    )
-    keyed = classes.withColumn("group", F.xxhash64("n", "prefix"))
-    members = keyed.select("node", "n", "group", "prefix").checkpoint()
+    classes = index.where("n > 0").groupBy("n", "print").agg(F.min("node").alias("node")).checkpoint()
+    members = index.select("node", "n", "prefix").join(
+        small_or_shuffled(classes.select("node").distinct()), "node", "left_semi"
+    ).withColumn("group", F.xxhash64("n", "prefix"))
 
     # First rounds: a leader for each group of classes and for each low shingle.
     low = members.select(
@@ -222,16 +218,14 @@ def similar_components(
         joined = connected_components(links)
 
     # Full round: every pair of groups that shares a prefix shingle and isn't joined yet.
-    placed = members.join(joined, "node", "left").withColumn(
-        "entry", F.xxhash64("group", F.coalesce("component", "node"))
-    ).withColumn("part", F.coalesce("component", "node")).select(
-        "node", "n", "prefix", "part", "entry"
-    ).checkpoint()
-    groups = placed.groupBy("entry").agg(
-        F.first("n").alias("n"), F.first("part").alias("part"), F.first("prefix").alias("prefix")
-    )
-    tokens = groups.select(
-        "entry", "n", "part", F.size("prefix").alias("p"), F.explode("prefix").alias("key")
+    known = small_or_shuffled(joined)
+    placed = members.join(known, "node", "left").withColumn(
+        "part", F.coalesce("component", "node")
+    ).withColumn("entry", F.xxhash64("group", "part"))
+    entries = placed.select("node", "entry").distinct().checkpoint()
+    chosen = entries.groupBy("entry").agg(F.min("node").alias("node")).select("node").checkpoint()
+    tokens = placed.join(small_or_shuffled(chosen), "node", "left_semi").select(
+        "entry", "n", "part", F.explode("prefix").alias("key")
     )
     t = f"{least.numerator}D / {least.denominator}"
     x, y = tokens.alias("x"), tokens.alias("y")
@@ -243,14 +237,15 @@ def similar_components(
         .groupBy(
             F.col("x.entry").alias("a"), F.col("y.entry").alias("b"),
             F.expr("x.n + y.n").alias("total"),
-            F.greatest(F.expr("x.n - x.p"), F.expr("y.n - y.p")).alias("rest"),
+            F.greatest("x.n", "y.n").alias("larger"),
         )
         .agg(F.count(F.lit(1)).alias("shared"))
-        .where(f"shared + rest + 1e-6 >= total * {t} / (1 + {t})")
+        # All but ceil(t * n) - 1 shingles of a set are in its prefix.
+        .where(f"shared + ceil(larger * {t} - 1e-6) - 1 + 1e-6 >= total * {t} / (1 + {t})")
         .select("a", "b")
     )
-    first = placed.select(F.col("entry").alias("a"), F.col("node").alias("node_a"))
-    second = placed.select(F.col("entry").alias("b"), F.col("node").alias("node_b"))
+    first = entries.select(F.col("entry").alias("a"), F.col("node").alias("node_a"))
+    second = entries.select(F.col("entry").alias("b"), F.col("node").alias("node_b"))
     expanded = shared.join(first, "a").join(second, "b").select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b")
     )

@@ -59,12 +59,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in range(words.rows):
                 t, c = np.unique(terms[first[row] : first[row + 1]], return_counts=True)
                 found.append(t.view(np.int64))
-                counts.append(c)
+                counts.append(c.astype(np.int32))
             part = batch.slice(words.row, words.rows)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("id"), part.column("label"),
-                    pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64())),
+                    pa.array(found, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int32())),
                 ],
                 names=["id", "label", "terms", "counts"],
             )
@@ -165,12 +165,15 @@ def fit(
     sample, share = labelled_sample(docs, labels, label_col, rows_per_class)
     id_type = sample.schema["id"].dataType.simpleString()
     table = sample.mapInArrow(
-        _counted, f"id {id_type}, label int, terms array<bigint>, counts array<bigint>"
+        _counted, f"id {id_type}, label int, terms array<bigint>, counts array<int>"
     ).orderBy(F.xxhash64("id"), "terms").toArrow()
     label = table.column("label").to_numpy().astype(np.int64)
     ids = table.column("id").to_pylist()
-    found = [np.asarray(x, dtype=np.int64).view(np.uint64) for x in table.column("terms").to_pylist()]
-    counts = [np.asarray(x, dtype=np.float64) for x in table.column("counts").to_pylist()]
+    lists = table.column("terms").combine_chunks()
+    cuts = np.cumsum(lists.value_lengths().to_numpy())[:-1]
+    found = np.split(lists.flatten().to_numpy().view(np.uint64), cuts) if len(table) else []
+    counts = table.column("counts").combine_chunks().flatten().to_numpy()
+    counts = np.split(counts, cuts) if len(table) else []
     size = np.bincount(label, minlength=2).astype(np.float64)
     every = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
     terms, at = np.unique(every, return_inverse=True)

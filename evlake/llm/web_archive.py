@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlake.llm.joins import small_or_shuffled
-from evlake.session import checkpoint_dir, fresh_work_dir
+from evlake.session import arrow_uri, checkpoint_dir, fresh_work_dir
 
 #: Records of one archive are read together if no more than GAP bytes lie between them.
 GAP_BYTES = 64_000
@@ -30,13 +30,6 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "archive string, offset bigint, length bigint, url string, digest string"
 
 
-def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a shared folder; Spark's s3a scheme is called s3 here."""
-    if uri.startswith("/"):
-        return fs.LocalFileSystem(), uri
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1).replace("file:///", "file:/", 1).replace("file:/", "file:///", 1))
-
-
 def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -78,7 +71,9 @@ def parse_record(record: bytes) -> tuple[dict[str, str], bytes, bytes]:
 def _write(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Every attempt writes a file of its own; only a finished one's rows reach the index.
-        system, path = _file_system(f"{folder}/pages-{uuid.uuid4().hex}.warc.gz")
+        system, path = fs.FileSystem.from_uri(
+            arrow_uri(f"{folder}/pages-{uuid.uuid4().hex}.warc.gz")
+        )
         out, offset = None, 0
         for batch in batches:
             rows = []
@@ -132,7 +127,7 @@ def write_archives(
         "id", "url", "html", "first_id",
         (F.col("id").isNotNull() & (F.octet_length("html") >= least_bytes)).alias("revisits"),
     )
-    system, path = _file_system(folder)
+    system, path = fs.FileSystem.from_uri(arrow_uri(folder))
     system.create_dir(path)
     return joined.mapInArrow(_write(folder), _INDEX).checkpoint()
 
@@ -155,7 +150,7 @@ def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             yield path, start, stop, parts
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, _ = _file_system(folder)
+        system, _ = fs.FileSystem.from_uri(arrow_uri(folder))
         for batch in batches:
             for path, start, stop, parts in ranges(batch):
                 with system.open_input_file(path) as archive:

@@ -1,5 +1,5 @@
 """Column expressions shared by the operators."""
 
-from evlake.functions.columns import quoted, relative_path, text_to_int
+from evlake.functions.columns import created_month, quoted, relative_path, text_to_int
 
-__all__ = ["quoted", "relative_path", "text_to_int"]
+__all__ = ["created_month", "quoted", "relative_path", "text_to_int"]

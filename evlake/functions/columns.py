@@ -24,8 +24,19 @@ def text_to_int(col: Column | str) -> Column:
     ``'-12.7'`` -> -12, ``''``, ``'1e3'``, ``'n/a'``, ``'2147483648'`` -> null.
     """
     c = F.col(col) if isinstance(col, str) else col
-    number = F.regexp_extract(c, NUMBER_TEXT_PATTERN, 1)
-    return F.when(number != "", number.try_cast("decimal(38,18)").try_cast("int"))
+    # The digits before the point; without any, the value lies between -1 and 1.
+    whole = F.regexp_extract(c, r"^\s*([+-]?[0-9]+)", 1)
+    return F.when(c.rlike(NUMBER_TEXT_PATTERN), F.when(whole == "", F.lit(0)).otherwise(whole.try_cast("int")))
+
+
+def created_month(col: Column | str) -> Column:
+    """First day of the UTC month of epoch seconds held as text; other text gives null.
+
+    The session's time zone makes no difference.
+    """
+    seconds = (F.col(col) if isinstance(col, str) else col).try_cast("bigint")
+    days = F.floor(seconds / 86_400).cast("int")
+    return F.trunc(F.date_add(F.lit("1970-01-01").cast("date"), days), "month")
 
 
 def relative_path(file_uri: Column, root_uri: str) -> Column:

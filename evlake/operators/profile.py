@@ -40,18 +40,18 @@ def preview(df: DataFrame, n: int = 5, first: Sequence[str] = ("sid", "updated_a
 def profile_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact number of distinct non-null values per column, with the row count."""
     cols = list(columns) if columns is not None else df.columns
-    aggs = [F.count_distinct(F.col(quoted(c))).alias(f"d{i}") for i, c in enumerate(cols)]
-    aggregated = df.agg(F.count(F.lit(1)).alias("n"), *aggs)
-    return _per_column(
-        aggregated,
-        [
-            F.struct(
-                F.lit(c).alias("column"),
-                F.col(f"d{i}").alias("distinct_count"),
-                F.col("n").alias("row_count"),
-            )
-            for i, c in enumerate(cols)
-        ],
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(quoted(c)).cast("string").alias("value"))
+        for i, c in enumerate(cols)
+    ])))
+    # One row per column and value leaves each task; null stands for the row itself.
+    found = pairs.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = found.groupBy("position").agg(
+        F.count("value").alias("distinct_count"), F.sum("n").alias("row_count")
+    )
+    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "position int, column string")
+    return names.join(counts, "position", "left").select(
+        "column", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("distinct_count", "row_count")]
     )
 
 

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.operators import analytics, dedup, keys, profile, quality, reshape
+from evlake.operators import analytics, dedup, keys, profile, quality, reshape, revisions
 from evlake.operators.casts import cast_numeric
 from evlake.plans import normalized, star
 from evlake.schemas import TYPED_REGISTRATION_SCHEMA
 from evlake.session import fresh_work_dir
 from evlake.sources.catalog import ensure_layers, save_as_table
+from evlake.sources.sinks import write_with_rejects
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -142,7 +143,7 @@ def norm_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 def norm_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration fact keyed by all eight dimensions."""
     regs, dims = _dimensions(spark, tables_dir, [d.name for d in normalized.DIMENSIONS])
-    return normalized.build_fact(regs, dims)[0]
+    return write_with_rejects(*normalized.build_fact(regs, dims), fresh_work_dir(spark, "fact"))
 
 
 def model_sales_normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -304,8 +305,32 @@ def explode_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bind_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by fixed field; short and null ones are stored beside the result."""
     records = reshape.explode_rows(load(spark, tables_dir, "envelopes"))
-    return reshape.bind_positional(records)[0]
+    return write_with_rejects(*reshape.bind_positional(records), fresh_work_dir(spark, "bound"))
+
+
+def bind_from_header(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by the header's display names; short and null ones are stored beside the result."""
+    bound = reshape.bind_from_header(load(spark, tables_dir, "envelopes"))
+    return write_with_rejects(*bound, fresh_work_dir(spark, "header"))
+
+
+def flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export envelopes with every nested header field as a top-level column."""
+    return reshape.flatten_json(load(spark, tables_dir, "envelopes"))
+
+
+def registrations_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registrations per UTC month of creation."""
+    return revisions.registrations_by_month(registrations(spark, tables_dir))
+
+
+def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Old months that the latest export batch still changes, by make."""
+    return revisions.late_update_report(
+        registrations(spark, tables_dir), load(spark, tables_dir, "registration_deltas")
+    )
 
 
 def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

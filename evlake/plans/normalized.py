@@ -18,6 +18,7 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,28 +214,27 @@ OPTIONAL_KEYS = ["electric_utility_id", "legislative_district_id", "census_tract
 FACT_KEYS = REQUIRED_KEYS + OPTIONAL_KEYS
 
 
+def _attributes() -> list[Column]:
+    """What decides a registration's keys: its VIN prefix and natural attributes."""
+    plain = [
+        "state", "county", "city", "zip_code", "electric_utility", "legislative_district",
+        "census_tract_2020",
+    ]
+    return [F.col("vin_1_10").alias("vin"), *map(F.col, plain), *model_attribute_columns()]
+
+
 def key_registrations(regs: DataFrame, dims: Dims) -> DataFrame:
-    """Each registration with the ID of every dimension member matching its attributes.
+    """Each distinct combination of attributes with its dimension IDs and number of rows.
 
-    Left joins on the natural keys: an attribute that is null, or has no member,
-    gives a null ID. Dimensions are small next to the registrations, so AQE plans
-    these as broadcast joins when their measured size allows, and as sort-merge
-    joins with skew splitting otherwise.
+    Registrations are grouped before the joins, so only combinations are shuffled, and
+    their number follows the vehicles on offer, not the registrations. Left joins on the
+    natural keys: an attribute that is null, or has no member, gives a null ID.
+    ``attributes`` holds the combination itself.
     """
     d = dims
-    r = regs.select(
-        "sid",
-        "id",
-        F.col("vin_1_10").alias("vin"),
-        "state",
-        "county",
-        "city",
-        "zip_code",
-        "electric_utility",
-        "legislative_district",
-        "census_tract_2020",
-        *model_attribute_columns(),
-    )
+    r = regs.select(F.struct(*_attributes()).alias("attributes")).groupBy("attributes").agg(
+        F.count(F.lit(1)).alias("registrations")
+    ).select("attributes", "registrations", "attributes.*")
     r = r.join(_state_ids(d), "state", "left")
     r = r.join(_county_ids(d), ["county", "state_id"], "left")
     r = r.join(
@@ -281,14 +281,17 @@ def build_fact(regs: DataFrame, dims: Dims) -> tuple[DataFrame, DataFrame]:
 
     The fact has one row per distinct (vin, eight IDs), nulls equal, with
     ``sales_count`` the number of accepted registrations of that combination; the
-    count aggregates map-side before its shuffle. Rejects keep ``sid``, ``id``,
+    joined combinations are kept for both outputs. Rejects keep ``sid``, ``id``,
     ``vin`` and the reason. ``sum(sales_count) + count(rejects)`` equals the input
     row count.
     """
-    keyed = key_registrations(regs, dims)
+    keyed = key_registrations(regs, dims).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = keyed.where(F.col("reason").isNull())
-    fact = accepted.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).cast("int").alias("sales_count"))
-    rejects = keyed.where(F.col("reason").isNotNull()).select("sid", "id", "vin", "reason")
+    fact = accepted.groupBy(*FACT_KEYS).agg(F.sum("registrations").cast("int").alias("sales_count"))
+    refused = keyed.where(F.col("reason").isNotNull()).select("attributes", "reason")
+    rejects = regs.select("sid", "id", F.struct(*_attributes()).alias("attributes")).join(
+        refused, "attributes"
+    ).select("sid", "id", "attributes.vin", "reason")
     return fact, rejects
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -48,23 +47,17 @@ def fresh_work_dir(spark: SparkSession, label: str) -> str:
     return f"{base}/evlake-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with Python file APIs."""
-    if uri.startswith("file://"):
-        return uri[len("file://") :]
-    if uri.startswith("file:"):
-        return uri[len("file:") :]
-    return uri
-
-
-def ensure_local_dir(path: str) -> None:
-    """Create a local folder if it is absent (used for local-only paths)."""
-    os.makedirs(local_path(path), exist_ok=True)
-
-
 def ensure_dir(spark: SparkSession, path: str) -> None:
     """Create ``path`` (on any file system Spark can reach) if it is absent."""
-    from pyarrow import fs as pafs
-
-    filesystem, target = pafs.FileSystem.from_uri(qualified_uri(spark, path))
-    filesystem.create_dir(target, recursive=True)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
+def arrow_uri(uri: str) -> str:
+    """A qualified URI as Arrow's file systems spell it: the ``s3a`` scheme is ``s3`` there."""
+    if uri.startswith("/"):
+        return f"file://{uri}"
+    scheme, _, rest = uri.partition(":")
+    if scheme == "file":
+        return "file:///" + rest.lstrip("/")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}:{rest}"

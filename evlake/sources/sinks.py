@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evlake.functions import quoted, relative_path
-from evlake.session import qualified_uri
+from evlake.session import arrow_uri, qualified_uri
 
 
-def partition_for_write(df: DataFrame, cols: Sequence[str], layout: str | None = None) -> DataFrame:
+def partition_for_write(df: DataFrame, cols: Sequence[str], layout: str = "rebalance") -> DataFrame:
     """Shuffle rows before a write partitioned by ``cols``.
 
     Two layouts:
@@ -27,18 +27,11 @@ def partition_for_write(df: DataFrame, cols: Sequence[str], layout: str | None =
       a timestamp), where the cost is per file and all tasks should write in
       parallel; each value lands in one task, so it gets one file.
 
-    Without ``layout`` the choice is made from an estimate of the number of
-    partition values (a HyperLogLog pass over the partition columns only): more
-    than ten values per shuffle partition means ``"hash"``.
+    The layout never depends on the data.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(quoted(c)) for c in cols]
-    if layout is None:
-        est = df.select(F.approx_count_distinct(F.struct(*keys)).alias("d")).collect()[0]["d"]
-        layout = "hash" if est > 10 * n else "rebalance"
     if layout == "hash":
-        return df.repartition(n, *keys)
+        return df.repartition(*keys)
     if layout == "rebalance":
         return df.hint("rebalance", *cols)
     raise ValueError(f"unknown layout {layout!r}")
@@ -49,15 +42,20 @@ def write_parquet(
     path: str,
     mode: str = "overwrite",
     partition_by: Sequence[str] | None = None,
-    layout: str | None = None,
+    layout: str = "rebalance",
 ) -> None:
     """Write ``df`` as Parquet in ``mode`` (``overwrite`` or ``append``), optionally partitioned.
 
-    Partitioned writes first go through :func:`partition_for_write`.
+    Partitioned writes first go through :func:`partition_for_write`. Empty text in a text
+    partition column is an error, because a folder name can't tell it from null.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
     cols = list(partition_by or [])
+    texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
+    for c in texts:
+        message = F.lit(f"empty text in partition column {c}")
+        df = df.withColumn(c, F.when(F.col(quoted(c)) == "", F.raise_error(message)).otherwise(F.col(quoted(c))))
     out = partition_for_write(df, cols, layout) if cols else df
     writer = out.write.mode(mode)
     if cols:
@@ -76,6 +74,14 @@ def read_parquet_as(spark: SparkSession, path: str, schema: T.StructType) -> Dat
     return df.select(*[quoted(f.name) for f in schema.fields])
 
 
+def write_with_rejects(rows: DataFrame, rejects: DataFrame, root: str) -> DataFrame:
+    """Store ``rows`` at ``<root>/rows`` and ``rejects`` at ``<root>/rejects``; returns the stored rows."""
+    spark = rows.sparkSession
+    write_parquet(rejects, f"{root.rstrip('/')}/rejects")
+    write_parquet(rows, f"{root.rstrip('/')}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{root.rstrip('/')}/rows")
+
+
 def write_curated(df: DataFrame, root: str) -> str:
     """Overwrite the full curated table at ``<root>/data.parquet``; returns its path."""
     path = root.rstrip("/") + "/data.parquet"
@@ -87,7 +93,7 @@ def _file_writer(root_uri: str) -> callable:
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(root_uri)
+        filesystem, base = pafs.FileSystem.from_uri(arrow_uri(root_uri))
         base = base.rstrip("/")
         made: set[str] = set()
         for batch in batches:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from evlake.operators.analytics import rank
+from evlake.streaming.loads import ANY_FILE_AGE
 
 
 def stream_model_counts(
@@ -25,16 +26,17 @@ def stream_model_counts(
     bounded by the number of models, not rows); they are checkpointed with the
     source offsets, so a restart resumes without losing or recounting rows. No
     watermark is used: every row counts, however late. After each micro-batch
-    the complete, updated ranking is published to ``publish_path``.
+    the complete, updated ranking is published as a new version under
+    ``publish_path``, so readers always find a complete one.
     """
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.parquet(source_dir)
     counts = rows.groupBy("model").agg(F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(publish_path)
+        batch.write.mode("overwrite").parquet(f"{publish_path}/version={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -47,4 +49,6 @@ def stream_model_counts(
 
 def published_ranking(spark: SparkSession, publish_path: str) -> DataFrame:
     """The last published ranking, highest count first, ties by model."""
-    return rank(spark.read.parquet(publish_path).select("model", "count"), ["count"], ["model"])
+    versions = spark.read.parquet(publish_path)
+    last = versions.agg(F.max("version")).first()[0]
+    return rank(versions.where(F.col("version") == last).select("model", "count"), ["count"], ["model"])

@@ -107,7 +107,7 @@ def test_land_raw_json_twice_replaces(spark, raw_root, workdir):
     landing.land_raw_json(spark, raw_root, zone)
     written, rejected = landing.land_raw_json(spark, raw_root, zone)
     assert written == 5 and rejected.count() == 1
-    lines = sinks.read_text_files(spark, zone).collect()
+    lines = landing.landed_lines(spark, zone).collect()
     assert len(lines) == 5
     for r in lines:
         assert "\n" not in r["line"]

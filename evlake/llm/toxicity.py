@@ -164,38 +164,41 @@ def fit(
     """
     sample, share = labelled_sample(docs, labels, label_col, rows_per_class)
     id_type = sample.schema["id"].dataType.simpleString()
-    table = sample.mapInArrow(
+    counted = sample.mapInArrow(
         _counted, f"id {id_type}, label int, terms array<bigint>, counts array<int>"
-    ).orderBy(F.xxhash64("id"), "terms").toArrow()
-    label = table.column("label").to_numpy().astype(np.int64)
-    ids = table.column("id").to_pylist()
-    lists = table.column("terms").combine_chunks()
-    cuts = np.cumsum(lists.value_lengths().to_numpy())[:-1]
-    found = np.split(lists.flatten().to_numpy().view(np.uint64), cuts) if len(table) else []
-    counts = table.column("counts").combine_chunks().flatten().to_numpy()
-    counts = np.split(counts, cuts) if len(table) else []
-    size = np.bincount(label, minlength=2).astype(np.float64)
-    every = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
-    terms, at = np.unique(every, return_inverse=True)
-    toxic = np.repeat(label, [len(f) for f in found]) == 1
-    in_toxic = np.bincount(at[toxic], minlength=len(terms)).astype(np.float64)
-    in_other = np.bincount(at[~toxic], minlength=len(terms)).astype(np.float64)
-    # Toxic documents' rate of a term, against a cautious estimate of the others' rate.
-    ratio = (in_toxic / max(size[1], 1)) / ((in_other + 1) / max(size[0], 1))
-    surplus = in_toxic - in_other * size[1] / max(size[0], 1)
-    strong = np.flatnonzero((surplus >= 3.3 * np.sqrt(in_toxic + in_other)) & (ratio >= 3))
-    strong = np.sort(strong[np.argsort(-ratio[strong] * in_toxic[strong], kind="stable")[:MAX_TERMS]])
-    rate = (in_toxic * share / max(size[1], 1) + in_other * (1 - share) / max(size[0], 1))[strong]
+    ).checkpoint()
+    size = np.zeros(2)
+    for row in counted.groupBy("label").count().collect():
+        size[row["label"]] = row["count"]
+    # Terms whose surplus in toxic documents is no accident; at most MAX_TERMS leave Spark.
+    toxic, others = (F.count_if(F.col("label") == k) for k in (1, 0))
+    rates = counted.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
+        toxic.alias("toxic"), others.alias("other")
+    ).withColumn(
+        "ratio", (F.col("toxic") / max(size[1], 1)) / ((F.col("other") + 1) / max(size[0], 1))
+    )
+    surplus = F.col("toxic") - F.col("other") * float(size[1] / max(size[0], 1))
+    strong = rates.where(
+        (surplus >= 3.3 * F.sqrt(F.col("toxic") + F.col("other"))) & (F.col("ratio") >= 3)
+    ).orderBy((-F.col("ratio") * F.col("toxic")), "term").limit(MAX_TERMS).checkpoint()
+    table = strong.toArrow()
+    terms = table.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    in_toxic, in_other = (table.column(c).to_numpy()[order] for c in ("toxic", "other"))
+    terms = terms[order]
+    rate = in_toxic * share / max(size[1], 1) + in_other * (1 - share) / max(size[0], 1)
     idf = 1 + np.log(1 / np.maximum(rate, 1e-9))
-    terms = terms[strong]
-    rows, background = [], np.zeros(2)
-    for i, (f, c) in enumerate(zip(found, counts, strict=True)):
-        position = np.searchsorted(terms, f)
-        known = terms[np.minimum(position, len(terms) - 1)] == f if len(terms) else f != f
-        if known.any():
-            rows.append((ids[i], int(label[i]), position[known], c[known]))
-        else:
-            background[label[i]] += 1
+    known = counted.withColumn("row", F.monotonically_increasing_id()).select(
+        "row", "id", "label", F.inline(F.arrays_zip("terms", "counts")).alias("term", "count")
+    ).join(F.broadcast(strong.select("term")), "term").groupBy("row", "id", "label").agg(
+        F.array_sort(F.collect_list(F.struct("term", "count"))).alias("found")
+    ).orderBy(F.xxhash64("id"), "row")
+    rows, background = [], size.copy()
+    for row in known.toLocalIterator():
+        found = np.array([t for t, _ in row["found"]], dtype=np.int64).view(np.uint64)
+        count = np.array([c for _, c in row["found"]], dtype=np.float64)
+        rows.append((row["id"], row["label"], np.searchsorted(terms, found), count))
+        background[row["label"]] -= 1
     weight = np.array([1 - share, share]) / np.maximum(size, 1) * max(size.sum(), 1)
     model = ToxicityModel(ExampleIndex.build(terms, idf, rows), share, weight, neighbours)
     votes = [

@@ -7,9 +7,14 @@ one group, and groups that share a prefix shingle are compared by the number of
 shingles they share, which bounds the overlap of the whole sets. What passes is expanded and
 verified on the whole texts, so every reported link is exact.
 
+Each set also has a bitmap that holds, for each bit, whether an odd number of its shingles
+fall on it. Two bitmaps differ in at most as many bits as the sets differ in shingles, so pairs
+whose bitmaps differ too much are left out before their texts are compared.
+
 Groups of near copies would meet in every shingle of their prefixes. A first round therefore
 links each group to one leader and verifies that; the full round leaves out pairs that are in
-one component already, as they can't change the result.
+one component already, as they can't change the result. The first leader is the set with the
+fewest rare shingles, which is the one that the copies were made from or close to it.
 """
 
 from __future__ import annotations
@@ -33,6 +38,8 @@ _COUNTED_BYTES = 8_000_000
 _TOP = np.uint64(1 << 63)
 _LEADER_SHINGLES = 6
 _LEADER_ROUNDS = 2
+_BITS = [f"bits{i}" for i in range(4)]
+_MASKS = [f"mask{i}" for i in range(4)]
 
 
 def _shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -74,13 +81,14 @@ def _frequent(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def _prefixes(
     size: int, least: Fraction, frequent: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: number of shingles, fingerprint of the set, and the prefix."""
+    """Per text: number of shingles, fingerprint and bitmap of the set, and the prefix."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch.column("text")):
-                sizes, prints, prefixes = [], [], []
-                for found in _shingle_sets(words, size):
+                sizes, prints, prefixes, rare = [], [], [], []
+                bits = np.zeros((words.rows, 64 * len(_BITS)), dtype=np.uint8)
+                for row, found in enumerate(_shingle_sets(words, size)):
                     n = len(found)
                     sizes.append(n)
                     scrambled = mix(found)
@@ -88,13 +96,18 @@ def _prefixes(
                         int(np.bitwise_xor.reduce(scrambled)).to_bytes(8, "big")
                         + int(scrambled.sum(dtype=np.uint64)).to_bytes(8, "big")
                     )
+                    place = (scrambled % np.uint64(bits.shape[1])).astype(np.int64)
+                    bits[row] = np.bincount(place, minlength=bits.shape[1]) & 1
+                    rare.append(n)
                     if len(frequent) and n:
                         at = np.searchsorted(frequent, found)
                         last = frequent[np.minimum(at, len(frequent) - 1)] == found
                         found = np.concatenate([found[~last], found[last] | _TOP])
+                        rare[-1] -= int(last.sum())
                     kept = n - -(-least.numerator * n // least.denominator) + 1
                     prefixes.append(found[: kept if n else 0].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)])
+                bitmaps = np.packbits(bits, axis=1).view(np.int64)
                 part = batch.slice(words.row, words.rows)
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -103,8 +116,10 @@ def _prefixes(
                         pa.ListArray.from_arrays(
                             pa.array(ends, pa.int32()), pa.array(np.concatenate(prefixes))
                         ),
+                        pa.array(rare, pa.int64()),
+                        *(pa.array(np.ascontiguousarray(column)) for column in bitmaps.T),
                     ],
-                    names=["id", "node", "n", "print", "prefix"],
+                    names=["id", "node", "n", "print", "prefix", "rare", *_BITS],
                 )
 
     return index
@@ -133,6 +148,24 @@ def _verified(
     return verify
 
 
+def _most_different(least: Fraction, total: str) -> str:
+    """SQL: in how many shingles two linked sets of ``total`` shingles together can differ."""
+    p, q = least.numerator, least.denominator
+    return f"({total}) * {q - p}D / {q + p}D + 1e-6"
+
+
+def _plausible(pairs: DataFrame, bitmaps: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs (a, b) whose bitmaps allow a link."""
+    sides = [
+        bitmaps.select(F.col("node").alias(c), *[F.col(x).alias(f"{c}_{x}") for x in ("n", *_BITS)])
+        for c in ("a", "b")
+    ]
+    differing = " + ".join(f"bit_count(a_{x} ^ b_{x})" for x in _BITS)
+    return pairs.join(sides[0], "a").join(sides[1], "b").where(
+        f"{differing} <= {_most_different(least, 'a_n + b_n')}"
+    ).select("a", "b")
+
+
 def _verify_pairs(texts: DataFrame, pairs: DataFrame, size: int, least: Fraction) -> DataFrame:
     """Join the texts of candidate pairs (a, b) and keep the true links, checkpointed."""
     pairs = pairs.checkpoint()
@@ -183,18 +216,20 @@ def similar_components(
     id_type = texts.schema["id"].dataType.simpleString()
     index = texts.mapInArrow(
         _prefixes(shingle_words, least, frequent),
-        f"id {id_type}, node bigint, n bigint, print binary, prefix array<bigint>",
+        f"id {id_type}, node bigint, n bigint, print binary, prefix array<bigint>, rare bigint, "
+        + ", ".join(f"{x} bigint" for x in _BITS),
     ).checkpoint()
 
     # Equal sets are one class; classes with equal size and prefix are one group.
     classes = index.where("n > 0").groupBy("n", "print").agg(F.min("node").alias("node")).checkpoint()
-    members = index.select("node", "n", "prefix").join(
+    members = index.select("node", "n", "prefix", "rare", *_BITS).join(
         small_or_shuffled(classes.select("node").distinct()), "node", "left_semi"
     ).withColumn("group", F.xxhash64("n", "prefix"))
+    bitmaps = members.select("node", "n", *_BITS).distinct().checkpoint()
 
     # First rounds: a leader for each group of classes and for each low shingle.
     low = members.select(
-        "node", F.explode(F.concat(
+        "node", "rare", F.explode(F.concat(
             F.slice("prefix", 1, _LEADER_SHINGLES), F.array("group")
         )).alias("key"),
     )
@@ -202,8 +237,9 @@ def similar_components(
     for turn in range(_LEADER_ROUNDS):
         parts = low.withColumn("part", F.col("node")) if joined is None else low.join(
             joined, "node", "left"
-        ).select("node", "key", F.coalesce("component", "node").alias("part"))
-        first = F.struct(F.xxhash64("node", F.lit(turn)), "node", "part")
+        ).select("node", "rare", "key", F.coalesce("component", "node").alias("part"))
+        rare = F.col("rare") if turn == 0 else F.lit(0)
+        first = F.struct(rare, F.xxhash64("node", F.lit(turn)), "node", "part")
         leaders = parts.groupBy("key").agg(
             F.min(first).alias("first"), F.count(F.lit(1)).alias("f")
         ).where("f > 1").select("key", F.expr("first.node as a"), F.expr("first.part as part_a"))
@@ -213,7 +249,7 @@ def similar_components(
             .groupBy("node").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
             .select("a", F.col("node").alias("b"))
         )
-        found = _verify_pairs(texts, near, shingle_words, least)
+        found = _verify_pairs(texts, _plausible(near, bitmaps, least), shingle_words, least)
         links = found if links is None else links.union(found)
         joined = connected_components(links)
 
@@ -224,15 +260,27 @@ def similar_components(
     ).withColumn("entry", F.xxhash64("group", "part"))
     entries = placed.select("node", "entry").distinct().checkpoint()
     chosen = entries.groupBy("entry").agg(F.min("node").alias("node")).select("node").checkpoint()
-    tokens = placed.join(small_or_shuffled(chosen), "node", "left_semi").select(
-        "entry", "n", "part", F.explode("prefix").alias("key")
+    # A group's members can differ in some bits; these are masked when groups are compared.
+    differing = entries.join(bitmaps, "node").groupBy("entry").agg(
+        F.count(F.lit(1)).alias("members"),
+        *[F.expr(f"bit_and({b}) | ~bit_or({b})").alias(m) for b, m in zip(_BITS, _MASKS, strict=True)],
+    ).where("members > 1").drop("members").checkpoint()
+    tokens = placed.join(small_or_shuffled(chosen), "node", "left_semi").join(
+        small_or_shuffled(differing, 400_000), "entry", "left"
+    ).select(
+        "entry", "n", "part", F.explode("prefix").alias("key"), *_BITS,
+        *[F.coalesce(m, F.lit(-1).cast("bigint")).alias(m) for m in _MASKS],
     )
     t = f"{least.numerator}D / {least.denominator}"
     x, y = tokens.alias("x"), tokens.alias("y")
+    apart = " + ".join(
+        f"bit_count((x.{b} ^ y.{b}) & x.{m} & y.{m})" for b, m in zip(_BITS, _MASKS, strict=True)
+    )
     shared = (
         x.join(y, F.expr(
             f"x.key = y.key and x.part != y.part and x.n + 1e-6 >= {t} * y.n"
             " and (x.n < y.n or x.n = y.n and x.entry < y.entry)"
+            f" and {apart} <= {_most_different(least, 'x.n + y.n')}"
         ))
         .groupBy(
             F.col("x.entry").alias("a"), F.col("y.entry").alias("b"),
@@ -249,7 +297,7 @@ def similar_components(
     expanded = shared.join(first, "a").join(second, "b").select(
         F.col("node_a").alias("a"), F.col("node_b").alias("b")
     )
-    more = _verify_pairs(texts, expanded, shingle_words, least)
+    more = _verify_pairs(texts, _plausible(expanded, bitmaps, least), shingle_words, least)
     joined = connected_components(links.union(more))
 
     # Back to documents: the smallest id of each component.

@@ -65,11 +65,12 @@ def test_incremental_load_keeps_ids(spark, sf01, workdir):
 
 
 def test_star_joins_back_to_input(spark):
-    rows = [(f"s{i}", f"m{i % 3}", str(i)) for i in range(20)]
-    df = spark.createDataFrame(rows, "sid string, make string, electric_range string")
     from evlake.schemas import RECORD_FIELDS
 
-    full = df.select(*[F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in RECORD_FIELDS])
+    # Every cell names its column, so that swapped columns are noticed.
+    full = spark.range(20).select(
+        *[F.concat(F.lit(f"{c} "), F.col("id").cast("string")).alias(c) for c in RECORD_FIELDS]
+    )
     star = build_star(full)
     joined = None
     for name, cols in STAR_TABLES.items():
@@ -79,4 +80,6 @@ def test_star_joins_back_to_input(spark):
         joined = t if joined is None else joined.join(t, "sid")
     covered = [c for c in RECORD_FIELDS if c in joined.columns]
     assert set(RECORD_FIELDS) - set(covered) == {"position", "created_meta", "updated_meta", "meta"}
-    assert joined.select(*covered).exceptAll(full.select(*covered)).count() == 0
+    got, want = joined.select(*covered), full.select(*covered)
+    assert got.count() == 20
+    assert got.exceptAll(want).count() == 0

@@ -228,9 +228,12 @@ def similar_components(
     bitmaps = members.select("node", "n", *_BITS).distinct().checkpoint()
 
     # First rounds: a leader for each group of classes and for each low shingle.
+    # Frequent shingles, marked by the top bit, are what an edited copy still shares with others.
+    shared_by_many = F.slice(F.filter("prefix", lambda x: x < 0), 1, _LEADER_SHINGLES - 2)
     low = members.select(
         "node", "rare", F.explode(F.concat(
-            F.slice("prefix", 1, _LEADER_SHINGLES), F.array("group")
+            F.slice(F.array_distinct(F.concat(shared_by_many, "prefix")), 1, _LEADER_SHINGLES),
+            F.array("group"),
         )).alias("key"),
     )
     links, joined = None, None

@@ -28,37 +28,48 @@ HOT_STRINGS = 5_000
 _LONGEST = 64
 
 
-def _packed(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and minimiser of each string of a chunk."""
+def _packed(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """First window, number of windows, minimiser and its places for each string of a chunk.
+
+    Text that repeats itself can hold equal windows inside one string; its minimiser then
+    stands at several places there.
+    """
     windows = full_runs(words, size)
     if not len(windows):
-        return windows, windows, np.zeros(0, dtype=np.uint64)
+        return windows, windows, np.zeros(0, dtype=np.uint64), windows
     least, width = rolling(words.hashes, RUN_WORDS), size - RUN_WORDS + 1
+    place = np.arange(len(least))
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        least = np.minimum(least[:-step], least[step:])
+        later = least[step:] < least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        place = np.where(later, place[step:], place[:-step])
         reach += step
-    values = least[windows]
+    values, place = least[windows], place[windows]
     fresh = np.ones(len(windows), dtype=bool)
     fresh[1:] = (values[1:] != values[:-1]) | (windows[1:] != windows[:-1] + 1)
     # Monotonous text has one minimiser throughout; its runs are cut to a bounded length.
     group = np.cumsum(fresh) - 1
     fresh |= (np.arange(len(windows)) - np.flatnonzero(fresh)[group]) % _LONGEST == 0
     at = np.flatnonzero(fresh)
-    return windows[at], np.diff(np.append(at, len(windows))), values[at]
+    moved = fresh.copy()
+    moved[1:] |= place[1:] != place[:-1]
+    places = np.add.reduceat(moved.astype(np.int64), at)
+    return windows[at], np.diff(np.append(at, len(windows))), values[at], places
 
 
 def _minimisers(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(minimiser, node, times): how often each text sends a string to a bucket."""
+    """(minimiser, node, times): at how many places each text has a minimiser, or more."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in read_words(batch.column("text"), lower=False):
-                start, _, value = _packed(words, size)
+                start, _, value, places = _packed(words, size)
                 text = np.searchsorted(words.first, start, side="right") - 1
                 order = np.lexsort((value, text))
                 text, value = text[order], value[order]
+                before = np.concatenate([[0], np.cumsum(places[order])])
                 new = np.ones(len(text), dtype=bool)
                 new[1:] = (text[1:] != text[:-1]) | (value[1:] != value[:-1])
                 at = np.flatnonzero(new)
@@ -66,7 +77,7 @@ def _minimisers(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
                     [
                         pa.array(value[at].view(np.int64)),
                         batch.column("node").take(pa.array(text[at] + words.row)),
-                        pa.array(np.diff(np.append(at, len(text)))),
+                        pa.array(np.diff(before[np.append(at, len(text))])),
                     ],
                     names=["minimiser", "node", "times"],
                 )
@@ -83,7 +94,7 @@ def _strings(
         for batch in batches:
             lists = batch.column("minimisers")
             for words in read_words(batch.column("text"), lower=False):
-                start, windows, value = _packed(words, size)
+                start, windows, value, _ = _packed(words, size)
                 text = np.searchsorted(words.first, start, side="right") - 1
                 part = lists.slice(words.row, words.rows)
                 wanted = part.flatten().to_numpy().view(np.uint64)

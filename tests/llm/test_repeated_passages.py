@@ -51,6 +51,13 @@ def test_equals_brute_force(spark):
     check(spark, made_texts())
 
 
+def test_repeats_inside_one_document(spark):
+    """Texts made up for the test: no other document shares their words."""
+    alone = [" ".join([f"only{n}"] * n) for n in (34, 35, 36, 60, 99, 150)]
+    lines = [" ".join([f"l{p}x{i}" for i in range(p)] * 4) for p in (9, 12, 20, 36, 50)]
+    check(spark, [*alone, *lines, " ".join([f"m{i}" for i in range(10)] * 4 + [f"n{i}" for i in range(90)])])
+
+
 def test_hot_minimisers_are_counted_by_window(spark, monkeypatch):
     monkeypatch.setattr(repeated_passages, "HOT_STRINGS", 3)
     check(spark, made_texts())

@@ -1,19 +1,21 @@
 """Table profiles: shape, distinct counts, column info, summary statistics, missing values.
 
-Each profile is one aggregation over the table whose single result row is turned
+Most profiles are one aggregation over the table whose single result row is turned
 into one row per column with ``inline``; no data row reaches the driver.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from evlake.functions import quoted
 from evlake.schemas import NUMERIC_FIELDS
+from evlake.session import checkpoint_dir
 
 
 def _per_column(aggregated: DataFrame, items: list[Column]) -> DataFrame:
@@ -58,37 +60,29 @@ def profile_distinct(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def approx_distinct_profile(
     df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01
 ) -> DataFrame:
-    """Estimated distinct non-null values per column (HyperLogLog++), with the exact row count.
+    """Estimated distinct non-null values per column, with the exact row count.
 
-    Each row is unpivoted into ``(column, value-as-text)`` pairs and one sketch is
-    kept per column, so the aggregate stays a single expression whatever the
-    number of columns; sketches merge map-side and only one sketch per column and
-    partition is shuffled. Memory per column is fixed by ``rsd``.
+    All columns are sketched in one aggregation, and only the sketches are shuffled. Their
+    size follows ``rsd``, the relative standard error, not the data.
     """
     cols = list(columns) if columns is not None else df.columns
-    pairs = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("position"), F.col(quoted(c)).cast("string").alias("value"))
-                    for i, c in enumerate(cols)
-                ]
+    precision = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    aggs = []
+    for i, name in enumerate(cols):
+        c = F.col(quoted(name))
+        # Sketches skip empty text, so its hash is counted instead.
+        hashed = F.when(c.isNotNull(), F.xxhash64(c.cast("string")))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, precision)).alias(f"d{i}"))
+    return _per_column(
+        df.agg(F.count(F.lit(1)).alias("n"), *aggs),
+        [
+            F.struct(
+                F.lit(name).alias("column"),
+                F.coalesce(f"d{i}", F.lit(0)).cast("bigint").alias("approx_distinct"),
+                F.col("n").alias("row_count"),
             )
-        )
-    )
-    sketches = pairs.groupBy("position").agg(
-        F.approx_count_distinct("value", rsd).cast("bigint").alias("approx_distinct")
-    )
-    names = df.sparkSession.createDataFrame(list(enumerate(cols)), "position int, column string")
-    rows = df.agg(F.count(F.lit(1)).alias("row_count"))
-    return (
-        names.join(sketches, "position", "left")
-        .crossJoin(rows)
-        .select(
-            "column",
-            F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"),
-            "row_count",
-        )
+            for i, name in enumerate(cols)
+        ],
     )
 
 
@@ -162,39 +156,64 @@ def profile_missing_fraction(df: DataFrame) -> DataFrame:
 def profile_describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, interpolated quartiles and max per numeric column.
 
-    Quartiles interpolate linearly between closest ranks (exact ``percentile``),
-    whose buffer holds one entry per distinct value, not per row. For columns of
-    very many distinct values use :func:`approx_quartiles`.
+    Quartiles interpolate linearly between closest ranks. Rows are first counted per distinct
+    value; these are range-partitioned, and ranks follow from sums over the partitions before,
+    so no task holds all values of a column. :func:`approx_quartiles` is cheaper.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
-    aggs: list[Column] = []
-    items: list[Column] = []
-    for i, name in enumerate(columns):
-        c = F.col(quoted(name)).cast("double")
-        aggs += [
-            F.count(c).alias(f"n{i}"),
-            F.avg(c).alias(f"mean{i}"),
-            F.stddev_samp(c).alias(f"std{i}"),
-            F.min(c).alias(f"min{i}"),
-            F.percentile(c, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.max(c).alias(f"max{i}"),
-        ]
-        q = F.col(f"q{i}")
-        items.append(
-            F.struct(
-                F.lit(name).alias("column"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"mean{i}").alias("mean"),
-                F.col(f"std{i}").alias("std"),
-                F.col(f"min{i}").alias("min"),
-                q[0].alias("p25"),
-                q[1].alias("p50"),
-                q[2].alias("p75"),
-                F.col(f"max{i}").alias("max"),
-            )
-        )
-    return _per_column(df.agg(*aggs), items)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.col(quoted(c)).cast("double").alias("value"))
+        for i, c in enumerate(columns)
+    ]))).where("value IS NOT NULL")
+    counted = values.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fixed = counted.repartitionByRange(parts, "position", "value").withColumn(
+        "part", F.spark_partition_id()
+    ).checkpoint()
+
+    column = Window.partitionBy("position")
+    earlier = column.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition and column, whatever the number of values.
+    sums = fixed.groupBy("position", "part").agg(
+        F.sum("n").alias("rows"), F.sum(F.col("value") * F.col("n")).alias("total")
+    ).select(
+        "position", "part", F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"),
+        F.sum("rows").over(column).alias("count"),
+        (F.sum("total").over(column) / F.sum("rows").over(column)).alias("mean"),
+    )
+    up_to = Window.partitionBy("position", "part").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    ranked = fixed.join(F.broadcast(sums), ["position", "part"]).withColumn(
+        "ranks", F.col("before") + F.sum("n").over(up_to)
+    )
+
+    def at_rank(rank: Column) -> Column:
+        return F.min(F.when(F.col("ranks") > rank, F.col("value")))
+
+    quartiles = []
+    for name, share in (("p25", 0.25), ("p50", 0.5), ("p75", 0.75)):
+        rank = (F.col("count") - 1) * share
+        quartiles += [at_rank(F.floor(rank)).alias(f"{name}_low"), at_rank(F.ceil(rank)).alias(f"{name}_high")]
+    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+    summary = ranked.groupBy("position", "count", "mean").agg(
+        squares.alias("squares"), F.min("value").alias("min"), F.max("value").alias("max"), *quartiles
+    )
+
+    def between(name: str, share: float) -> Column:
+        rank = (F.col("count") - 1) * share
+        low, high = F.col(f"{name}_low"), F.col(f"{name}_high")
+        return (low + (high - low) * (rank - F.floor(rank))).alias(name)
+
+    names = spark.createDataFrame(list(enumerate(columns)), "position int, column string")
+    return names.join(summary, "position", "left").orderBy("position").select(
+        "column", F.coalesce("count", F.lit(0)).alias("count"), "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("squares") / (F.col("count") - 1))).alias("std"),
+        "min", between("p25", 0.25), between("p50", 0.5), between("p75", 0.75), "max",
+    )
 
 
 def approx_quartiles(
@@ -274,6 +293,8 @@ def _describe_sql() -> str:
 
 
 PROFILE_DESCRIBE_SQL = _describe_sql()
+
+
 def _missing_fraction_sql() -> str:
     from evlake.schemas import RECORD_FIELDS
 

@@ -15,6 +15,7 @@ returned as rejects with a reason rather than lost in an inner join.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlake.functions import text_to_int
-from evlake.operators.keys import assign_dense_ids, extend_dense_ids
+from evlake.operators.keys import assign_dense_ids
 from evlake.operators.quality import (
     ForeignKey,
     check_foreign_keys,
@@ -165,36 +166,21 @@ DIMENSIONS: list[Dimension] = [
 DIMENSION_BY_NAME = {d.name: d for d in DIMENSIONS}
 
 
-def build_dimension(
-    name: str,
-    regs: DataFrame,
-    dims: Dims,
-    names: DataFrame | None = None,
-    existing: DataFrame | None = None,
-) -> DataFrame:
-    """One dimension from ``regs``; with ``existing``, extend it keeping its IDs."""
+def dimension_members(name: str, regs: DataFrame, dims: Dims, names: DataFrame | None = None) -> DataFrame:
+    """The distinct members of one dimension in ``regs``, without IDs of their own."""
+    d = DIMENSION_BY_NAME[name]
+    return d.members(regs, dims, names) if name == "dim_state" else d.members(regs, dims)
+
+
+def build_dimension(name: str, regs: DataFrame, dims: Dims, names: DataFrame | None = None) -> DataFrame:
+    """One dimension from ``regs``, numbered from 1."""
     d = DIMENSION_BY_NAME[name]
-    members = d.members(regs, dims, names) if name == "dim_state" else d.members(regs, dims)
-    if existing is None:
-        # State members carry the name, which is not part of the natural key.
-        numbered = assign_dense_ids(members, d.key, d.id_col)
-        return numbered
-    if name == "dim_state":
-        extended = extend_dense_ids(existing.select(d.id_col, *d.key), members.select(*d.key), d.key, d.id_col)
-        new_names = members.select("state_abbreviation", "state_name")
-        old_names = existing.select("state_abbreviation", F.col("state_name").alias("_old"))
-        return (
-            extended.join(old_names, "state_abbreviation", "left")
-            .join(new_names, "state_abbreviation", "left")
-            .select(d.id_col, "state_abbreviation", F.coalesce("_old", "state_name").alias("state_name"))
-        )
-    return extend_dense_ids(existing, members, d.key, d.id_col)
+    return assign_dense_ids(dimension_members(name, regs, dims, names), d.key, d.id_col)
 
 
 def build_dimensions(
     regs: DataFrame,
     names: DataFrame | None = None,
-    existing: Dims | None = None,
     materialize: Callable[[str, DataFrame], DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     """All eight dimensions in dependency order.
@@ -204,7 +190,7 @@ def build_dimensions(
     """
     dims: dict[str, DataFrame] = {}
     for d in DIMENSIONS:
-        frame = build_dimension(d.name, regs, dims, names, (existing or {}).get(d.name))
+        frame = build_dimension(d.name, regs, dims, names)
         dims[d.name] = materialize(d.name, frame) if materialize else frame
     return dims
 
@@ -361,39 +347,65 @@ def normalized_model_job(
     findings = key_findings(stored["ev_registration"], dims)
     log_findings(findings, "normalized model keys")
     stored["key_findings"] = findings
+    write_parquet(_loaded(spark, "first", ""), f"{out_root.rstrip('/')}/loaded_batches")
     return stored
 
 
+def _loaded(spark: SparkSession, batch: str, folder: str) -> DataFrame:
+    return spark.createDataFrame([(batch, folder)], "batch string, folder string")
+
+
+def stored_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The stored dimensions, and the fact and rejects of every batch loaded so far."""
+    root = root.rstrip("/")
+    folders = [r["folder"] for r in spark.read.parquet(f"{root}/loaded_batches").collect()]
+    tables = {d.name: spark.read.parquet(f"{root}/{d.name}") for d in DIMENSIONS}
+    for name in ("ev_registration", "ev_registration_rejects"):
+        tables[name] = spark.read.parquet(*[f"{root}/{folder}{name}" for folder in folders])
+    return tables
+
+
+def append_batch(
+    regs: DataFrame, names: DataFrame | None, root: str, batch: str
+) -> dict[str, DataFrame]:
+    """Add the registrations of one more batch to the model stored under ``root``.
+
+    Existing members keep their IDs; new ones are appended to their dimension, numbered from
+    its maximum plus one in natural-key order. The batch's fact rows and rejects are stored in
+    a folder of their own, which counts once ``loaded_batches`` lists it. A batch of a known
+    name is not loaded again, and one that was interrupted can be repeated. Only one batch may
+    be loaded at a time. Returns the whole model as :func:`stored_model` does.
+    """
+    spark, root = regs.sparkSession, root.rstrip("/")
+    known = spark.read.parquet(f"{root}/loaded_batches").where(F.col("batch") == batch)
+    if not known.isEmpty():
+        log.info("batch %s is loaded already", batch)
+        return stored_model(spark, root)
+    dims: dict[str, DataFrame] = {}
+    for d in DIMENSIONS:
+        path = f"{root}/{d.name}"
+        existing = spark.read.parquet(path)
+        new = dimension_members(d.name, regs, dims, names).join(existing.select(*d.key), d.key, "left_anti")
+        numbered = assign_dense_ids(new, d.key, d.id_col, start=existing.agg(F.max(d.id_col)))
+        write_parquet(numbered, path, mode="append")
+        dims[d.name] = spark.read.parquet(path)
+    folder = f"added/{uuid.uuid4().hex}/"
+    fact, rejects = build_fact(regs, dims)
+    write_parquet(fact, f"{root}/{folder}ev_registration")
+    write_parquet(rejects, f"{root}/{folder}ev_registration_rejects")
+    write_parquet(_loaded(spark, batch, folder), f"{root}/loaded_batches", mode="append")
+    return stored_model(spark, root)
+
+
 def incremental_load(
     batch1: DataFrame,
     batch2: DataFrame,
     names: DataFrame | None,
     out_root: str,
 ) -> dict[str, DataFrame]:
-    """Load batch 1, then extend all eight dimensions with batch 2 and append its fact rows.
-
-    Existing members keep their IDs; members new in batch 2 are numbered from each
-    dimension's maximum plus one, in natural-key order. Batch-2 registrations are
-    keyed by the extended dimensions and rejected as in :func:`build_fact`; the
-    fact and rejects tables are appended to.
-    """
-    spark = batch1.sparkSession
-    first = normalized_model_job(batch1, names, out_root)
-    materialize_next = _writer(out_root.rstrip("/") + "/_batch2_dims", spark)
-    dims = build_dimensions(batch2, names, existing=first, materialize=materialize_next)
-    final = {}
-    for name, frame in dims.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        write_parquet(frame, path, mode="overwrite")
-        final[name] = spark.read.parquet(path)
-    fact, rejects = build_fact(batch2, final)
-    write_parquet(fact, f"{out_root.rstrip('/')}/ev_registration", mode="append")
-    write_parquet(rejects, f"{out_root.rstrip('/')}/ev_registration_rejects", mode="append")
-    final["ev_registration"] = spark.read.parquet(f"{out_root.rstrip('/')}/ev_registration")
-    final["ev_registration_rejects"] = spark.read.parquet(
-        f"{out_root.rstrip('/')}/ev_registration_rejects"
-    )
-    return final
+    """Build the model from batch 1, then add batch 2 to it (see :func:`append_batch`)."""
+    normalized_model_job(batch1, names, out_root)
+    return append_batch(batch2, names, out_root, "second")
 
 
 # Reference SQL (DuckDB) of the standalone dimensions, over ``registrations`` and ``state_names``.

@@ -64,6 +64,25 @@ def test_incremental_load_keeps_ids(spark, sf01, workdir):
     assert b2.count() > 0
 
 
+def test_appended_batch_extends_all_dimensions_once(spark, sf001, workdir):
+    first = jobs.typed_registrations(spark, sf001)
+    second = jobs.typed_registrations(spark, sf001, "registration_deltas")
+    names = jobs.load(spark, sf001, "state_names")
+    normalized.normalized_model_job(first, names, workdir)
+    before = {d.name: spark.read.parquet(f"{workdir}/{d.name}").collect() for d in normalized.DIMENSIONS}
+    for _ in range(2):  # The repeated batch changes nothing.
+        stored = normalized.append_batch(second, names, workdir, "deltas")
+        total = stored["ev_registration"].agg(F.sum("sales_count")).first()[0]
+        assert total + stored["ev_registration_rejects"].count() == first.count() + second.count()
+        for d in normalized.DIMENSIONS:
+            rows = stored[d.name].select(d.id_col, *d.key).collect()
+            assert {tuple(r[c] for c in (d.id_col, *d.key)) for r in before[d.name]} <= {tuple(r) for r in rows}
+            assert sorted(r[0] for r in rows) == list(range(1, len(rows) + 1))
+            assert len({tuple(r)[1:] for r in rows}) == len(rows)
+    assert len(rows) > 0 and stored["dim_model"].count() > len(before["dim_model"])
+    assert normalized.key_findings(stored["ev_registration"], stored).where("violations > 0").count() == 0
+
+
 def test_star_joins_back_to_input(spark):
     from evlake.schemas import RECORD_FIELDS
 

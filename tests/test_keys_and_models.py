@@ -83,6 +83,14 @@ def test_appended_batch_extends_all_dimensions_once(spark, sf001, workdir):
     assert normalized.key_findings(stored["ev_registration"], stored).where("violations > 0").count() == 0
 
 
+def test_model_sales_equal_accepted_registrations(spark, sf001):
+    regs = jobs.typed_registrations(spark, sf001)
+    sales = jobs.model_sales_normalized(spark, sf001)
+    fact = jobs.norm_fact(spark, sf001)
+    counts = [c for c, kind in sales.dtypes if kind in ("bigint", "int")]
+    assert sales.agg(F.sum(counts[-1])).first()[0] == fact.agg(F.sum("sales_count")).first()[0] <= regs.count()
+
+
 def test_star_joins_back_to_input(spark):
     from evlake.schemas import RECORD_FIELDS
 

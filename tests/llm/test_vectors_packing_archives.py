@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from evlake.llm.decontamination import find_leaks, without_leaks
 from evlake.llm.embedding_duplicates import linked_vectors
@@ -129,3 +130,20 @@ def test_language_model_beats_word_counts(spark):
     held = [r for r in found if r["held_out"]]
     assert sum(r["score"] for r in held) > sum(r["base_score"] for r in held)
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
+
+
+def test_word_order_of_every_training_text_counts(spark):
+    rng = random.Random(8)
+    common, rare = "the of and".split(), [f"w{k}" for k in range(400)]
+    keys = [r[0] for r in spark.range(3000).orderBy(F.xxhash64("id")).collect()]
+    texts = {k: [rng.choice(common if i % 2 else rare) for i in range(10)] for k in keys}
+    wanted = next(k for k in keys if zlib.crc32(str(k).encode()) % 7 == 2)
+    scores = []
+    for mixed_up in (keys[2500:], []):
+        rows = [
+            (k, " ".join(sorted(w, key=len) if k in mixed_up and k != wanted else w)) for k, w in texts.items()
+        ]
+        found = score_texts(spark.createDataFrame(rows, "doc_id bigint, text string"))
+        scores.append(found.where(F.col("doc_id") == wanted).first())
+    assert abs(scores[0]["base_score"] - scores[1]["base_score"]) < 1e-9
+    assert scores[1]["score"] > scores[0]["score"] + 1e-6

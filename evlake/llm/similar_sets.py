@@ -194,7 +194,8 @@ def similar_components(
     so that it is exact).
 
     Returns one row per input row: ``id_col``, ``node`` (a hash of id and text),
-    ``n_shingles`` and ``component_id``, the smallest id reachable by links. Null and
+    ``n_shingles``, ``component_id``, the smallest id reachable by links, and ``component``, a
+    number that the members of a component share, also where they have no id. Null and
     empty texts have no shingles and link with nothing. Repeated rows give repeated results;
     a null id never becomes a component's id unless all its members lack one.
     Other columns are ignored.
@@ -315,6 +316,7 @@ def similar_components(
     return located.join(smallest, "part", "left").select(
         F.col("id").alias(id_col), "node", F.col("n").alias("n_shingles"),
         F.when(F.col("linked"), F.col("smallest")).otherwise(F.col("id")).alias("component_id"),
+        F.col("part").alias("component"),
     )
 
 
@@ -322,14 +324,31 @@ def keep_one_per_component(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     shingle_words: int = 5, similarity: str = "0.8",
 ) -> DataFrame:
-    """The input rows without near copies: of each component, the row with the smallest id.
+    """The input rows without near copies: of each component, one row with the smallest id.
 
-    Texts without words are kept, as they are copies of nothing. Rows without an id go only
-    where another row of their component has one. All input columns are returned.
+    This holds for repeated rows and for components without any id, too. Rows with equal id
+    and text count as one; if their other columns differ, a hash of these decides. Texts
+    without words are all kept, as they are copies of nothing. All input columns are returned.
     """
-    found = similar_components(docs, id_col, text_col, shingle_words, similarity)
-    copies = (F.col("n_shingles") > 0) & ~F.col(id_col).eqNullSafe(F.col("component_id"))
-    return without_rows(docs, found.where(copies), id_col, text_col)
+    found = similar_components(docs, id_col, text_col, shingle_words, similarity).where(
+        "n_shingles > 0"
+    ).select(F.col(id_col).alias("id"), "node", "component").checkpoint()
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "node"))
+    groups = found.groupBy("component").agg(first.alias("first"), F.count(F.lit(1)).alias("rows"))
+    kept = groups.where("rows > 1").select("component", F.col("first.node").alias("kept")).checkpoint()
+    members = found.join(small_or_shuffled(kept), "component")
+    copies = members.where("node != kept").select("node")
+    repeated = members.where("node = kept").groupBy("node").count().where("count > 1").select(
+        "node"
+    ).checkpoint()
+    if repeated.isEmpty():
+        return without_rows(docs, copies, id_col, text_col)
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("node"), row.alias("row"))
+    once = rows.join(small_or_shuffled(repeated), "node", "left_semi").groupBy("node").agg(
+        F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
+    ).select("row.*")
+    return without_rows(docs, copies.union(repeated), id_col, text_col).union(once)
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

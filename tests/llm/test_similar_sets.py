@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from evlake.llm.similar_sets import keep_one_per_component, similar_components
 
 SCHEMA = "doc_id bigint, text string, node string, n bigint, component string"
@@ -71,5 +72,16 @@ def test_one_row_per_component_stays(spark):
     assert kept.columns == ["doc_id", "text", "node", "n", "component"]
 
 
+def test_repeated_rows_leave_one_with_its_text(spark):
+    """Made-up documents: one loaded twice, one twice without an id, and one id with two versions."""
+    one, two, three = (" ".join(f"{k}{i}" for i in range(60)) for k in "abc")
+    rows = [(1, one, 5), (1, one, 5), (2, one, 5), (None, two, 6), (None, two, 6), (3, three, 7), (3, three + " end", 8)]
+    docs = spark.createDataFrame([*rows, (4, "", 0), (4, "", 0)], "doc_id bigint, text string, n_chars bigint")
+    kept = corpus_pipeline.near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    left = corpus_pipeline.repeated_text(spark, kept, "").collect()
+    assert sorted((r["doc_id"] or 0, r["text"][:2]) for r in left) == [(0, "b0"), (1, "a0"), (3, "c0"), (4, ""), (4, "")]
+
+
 def test_empty_table(spark):
     assert similar_components(spark.createDataFrame([], SCHEMA)).count() == 0

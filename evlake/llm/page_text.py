@@ -166,14 +166,18 @@ def page_text(source: str, templates: set[int]) -> str:
     for element in page.elements:
         if element.hidden:
             keep[element.start : element.end] = bytes(element.end - element.start)
-    for tag in ("article", "main"):
-        parts = [e for e in page.elements if e.tag == tag and any(keep[e.start : e.end])]
-        if parts:
-            inside = bytearray(len(keep))
-            for e in parts:
-                inside[e.start : e.end] = b"\1" * (e.end - e.start)
-            keep = bytearray(a & b for a, b in zip(keep, inside, strict=True))
-            break
+    # A page that marks its main part is cut to it, and to articles beside it. Without such a
+    # mark, an article can be a mere teaser, so everything that is no boilerplate stays.
+    parts = [e for e in page.elements if e.tag in ("article", "main")]
+    if any(
+        k and p and p.strip()
+        for e in parts if e.tag == "main"
+        for k, p in zip(keep[e.start : e.end], page.pieces[e.start : e.end], strict=True)
+    ):
+        inside = bytearray(len(keep))
+        for e in parts:
+            inside[e.start : e.end] = b"\1" * (e.end - e.start)
+        keep = bytearray(a & b for a, b in zip(keep, inside, strict=True))
     text = "".join(
         "\0" if p is None else p.replace("\0", " ") if k else ""
         for p, k in zip(page.pieces, keep, strict=True)
@@ -216,7 +220,7 @@ def extract_texts(
     pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     least_surroundings: int = LEAST_SURROUNDINGS,
 ) -> DataFrame:
-    """The article of each page as plain text, blocks separated by one newline.
+    """The main text of each page as plain text, blocks separated by one newline.
 
     A subtree is a template's if it occurs in at least ``least_surroundings`` different parent
     subtrees of its host. Returns one row per input row: ``id_col``, ``url_col``, ``text`` and

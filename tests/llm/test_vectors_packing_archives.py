@@ -14,7 +14,7 @@ from evlake.llm.decontamination import find_leaks, without_leaks
 from evlake.llm.embedding_duplicates import linked_vectors
 from evlake.llm.mixing_model import score_texts
 from evlake.llm.packing import best_bucket_lengths, pack_batches
-from evlake.llm.page_text import extract_texts
+from evlake.llm.page_text import extract_texts, page_text
 from evlake.llm.web_archive import read_archives, write_archives
 
 
@@ -106,6 +106,16 @@ def test_site_templates_and_boilerplate_go(spark):
     assert texts[4] == "Own words 4" and texts[90] == texts[91] == ""
 
 
+def test_text_beside_an_article_stays():
+    cases = {
+        "<main><h1>Title</h1><article><p>Body</article></main><div>Other</div>": "Title\nBody",
+        "<div>Long text</div><article>Teaser</article><nav>menu</nav>": "Long text\nTeaser",
+        "<main><p>Long text</p><article>Teaser</article></main>": "Long text\nTeaser",
+        "<main> </main><div>Long text</div>": "Long text",
+    }
+    assert {source: page_text(source, set()) for source in cases} == cases
+
+
 def test_language_model_beats_word_counts(spark):
     rng = random.Random(6)
     rows = []

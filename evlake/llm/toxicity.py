@@ -1,9 +1,9 @@
-"""Toxicity by the nearest labelled examples, with exact TF-IDF cosines.
+"""Toxicity by the nearest labelled examples, with TF-IDF cosines over all their terms.
 
-The terms are words that labelled toxic documents hold much more often than others. The
-examples lie in an inverted index whose postings are cut into blocks of examples, with the
-largest weight of each term in each block. Blocks that can't reach the best cosines found
-so far are skipped, so the nearest examples are exact.
+Each term also has a weight that grows with its surplus in toxic examples, so that telling
+words count most, while rare words and copies of an example still match. The most frequent
+terms lie in a dense matrix and the others in an inverted index; together they give the cosine
+with every example.
 """
 
 from __future__ import annotations
@@ -20,8 +20,12 @@ from evlake.llm.joins import without_rows
 from evlake.llm.labelled import held_out, labelled_sample, logistic_fit
 from evlake.llm.words import Words, hash_ranges, read_words
 
-MAX_TERMS = 4096
-BLOCK = 64
+#: Terms in the dense matrix; the number only changes the speed.
+DENSE_TERMS = 1024
+#: Weight of terms that toxic examples hold no more often than others.
+LEAST_WEIGHT = 0.02
+#: Texts that are compared with the examples at once.
+QUERY_ROWS = 128
 STEMS = (5, 7)
 _EDGES = list(b".,;:!?\"'()[]*#$%&|")
 
@@ -72,59 +76,65 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples in an inverted index with block maxima."""
+    """Labelled examples by their terms: frequent terms as a matrix, the others as postings."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: list
     labels: np.ndarray
+    dense: np.ndarray  # frequent term x example
+    row: np.ndarray  # of each term in ``dense``, or -1
     start: np.ndarray  # postings of term t: start[t] .. start[t + 1]
     example: np.ndarray
     weight: np.ndarray
-    block_max: np.ndarray  # term x block
 
     @classmethod
     def build(cls, terms: np.ndarray, idf: np.ndarray, rows: list) -> ExampleIndex:
         """``rows``: (id, label, term positions, counts) of each example with a known term."""
-        example = np.repeat(np.arange(len(rows)), [len(r[2]) for r in rows])
+        example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) for r in rows])
         term = np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, dtype=np.int64)
-        weight = (
-            np.concatenate([unit(idf, r[2], r[3]) for r in rows]) if rows else np.zeros(0)
-        )
-        order = np.lexsort((example, term))
-        term, example, weight = term[order], example[order], weight[order]
-        block_max = np.zeros((len(terms), len(rows) // BLOCK + 1))
-        np.maximum.at(block_max, (term, example // BLOCK), weight)
-        start = np.searchsorted(term, np.arange(len(terms) + 1))
+        weight = np.concatenate([[], *(unit(idf, r[2], r[3]) for r in rows)]).astype(np.float32)
+        often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:DENSE_TERMS]
+        row = np.full(len(terms), -1)
+        row[often] = np.arange(len(often))
+        dense = np.zeros((len(often), len(rows)), dtype=np.float32)
+        inside = row[term] >= 0
+        dense[row[term[inside]], example[inside]] = weight[inside]
+        term, example, weight = term[~inside], example[~inside], weight[~inside]
+        order = np.argsort(term, kind="stable")
         return cls(
             terms, idf, [r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float64),
-            start, example, weight, block_max,
+            dense, row, np.searchsorted(term[order], np.arange(len(terms) + 1)), example[order],
+            weight[order],
         )
 
-    def nearest(
-        self, term: np.ndarray, count: np.ndarray, k: int, leave_out: int = -1
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k examples with the highest positive cosines; ties go to the earlier example."""
-        query = unit(self.idf, term, count)
-        bound = query @ self.block_max[term]
-        sizes = self.start[term + 1] - self.start[term]
-        at = np.arange(sizes.sum()) + np.repeat(self.start[term] - np.cumsum(sizes) + sizes, sizes)
-        example, part = self.example[at], np.repeat(query, sizes) * self.weight[at]
-        best, cosines = np.zeros(0, dtype=np.int64), np.zeros(0)
-        # The most promising blocks first; then those that can still hold a nearer example.
-        first = np.zeros(len(bound), dtype=bool)
-        first[np.argsort(-bound, kind="stable")[:4]] = True
-        for blocks in (first, ~first):
-            if len(best) == k:
-                blocks = blocks & (bound >= cosines[-1] - 1e-12)
-            read = blocks[example // BLOCK]
-            sums = np.bincount(example[read], part[read], minlength=len(self.ids))
-            hit = np.flatnonzero(sums > 0)
-            hit = hit[hit != leave_out]
-            best, cosines = np.concatenate([best, hit]), np.concatenate([cosines, sums[hit]])
-            order = np.lexsort((best, -np.round(cosines, 12)))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
+        return next(self.nearest_of([(term, count)], k))
+
+    def nearest_of(
+        self, queries: list, k: int, leave_out: int | None = None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``nearest`` for many (terms, counts); query i leaves out example ``leave_out`` + i."""
+        for lo in range(0, len(queries), QUERY_ROWS):
+            part = [(t, unit(self.idf, t, c)) for t, c in queries[lo : lo + QUERY_ROWS]]
+            frequent = np.zeros((len(part), len(self.dense)), dtype=np.float32)
+            for i, (term, query) in enumerate(part):
+                row = self.row[term]
+                frequent[i, row[row >= 0]] = query[row >= 0]
+            for i, cosines in enumerate(frequent @ self.dense):
+                term, query = part[i]
+                sizes = self.start[term + 1] - self.start[term]
+                at = np.arange(sizes.sum()) + np.repeat(self.start[term] - np.cumsum(sizes) + sizes, sizes)
+                cosines = cosines + np.bincount(
+                    self.example[at], np.repeat(query, sizes) * self.weight[at], len(self.ids)
+                )
+                if leave_out is not None:
+                    cosines[leave_out + lo + i] = 0
+                least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0
+                best = np.flatnonzero((cosines > 0) & (cosines >= least))
+                best = best[np.lexsort((best, -np.round(cosines[best], 6)))[:k]]
+                yield best, cosines[best]
 
 
 def unit(idf: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
@@ -132,6 +142,19 @@ def unit(idf: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
     return weight / np.sqrt((weight**2).sum())
 
 
+def surplus_weight(toxic: np.ndarray, other: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Weight of terms that so many toxic and other examples hold, of ``size`` (other, toxic).
+
+    It rises smoothly from LEAST_WEIGHT to 1 with the surplus in toxic examples, measured in
+    standard deviations, and with the ratio of the rates; no term is without weight.
+    """
+    other_rate = (other + 0.5) / (size[0] + 1)
+    ratio = (toxic + 0.5) / (size[1] + 1) / other_rate
+    surplus = np.maximum(toxic - other * size[1] / max(size[0], 1), 0)
+    deviations = surplus**2 / (toxic + other + 1)
+    return LEAST_WEIGHT + (1 - LEAST_WEIGHT) * deviations / (deviations + 10) * ratio**2 / (ratio**2 + 9)
+
+
 @dataclass
 class ToxicityModel:
     """The index, the votes' weights and the calibration of the vote."""
@@ -159,51 +182,42 @@ def fit(
 ) -> ToxicityModel:
     """Index up to ``rows_per_class`` labelled documents of each class.
 
-    Held-out documents are not used. Without any labelled toxic document there are no
-    terms, and every score is the same low value.
+    Held-out documents are not used. All terms of these examples are held in memory. Without
+    any labelled document there are no terms, and every score is the same low value.
     """
     sample, share = labelled_sample(docs, labels, label_col, rows_per_class)
     id_type = sample.schema["id"].dataType.simpleString()
     counted = sample.mapInArrow(
         _counted, f"id {id_type}, label int, terms array<bigint>, counts array<int>"
-    ).checkpoint()
-    size = np.zeros(2)
-    for row in counted.groupBy("label").count().collect():
-        size[row["label"]] = row["count"]
-    # Terms whose surplus in toxic documents is no accident; at most MAX_TERMS leave Spark.
-    toxic, others = (F.count_if(F.col("label") == k) for k in (1, 0))
-    rates = counted.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        toxic.alias("toxic"), others.alias("other")
-    ).withColumn(
-        "ratio", (F.col("toxic") / max(size[1], 1)) / ((F.col("other") + 1) / max(size[0], 1))
+    ).withColumn("place", F.xxhash64("id", "terms")).toArrow()
+    return fit_examples(counted, share, neighbours)
+
+
+def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> ToxicityModel:
+    """Index examples with their ``terms`` and ``counts``, and calibrate the vote on them."""
+    counted = counted.take(np.argsort(counted.column("place").to_numpy(), kind="stable"))
+    label = counted.column("label").to_numpy()
+    size = np.bincount(label, minlength=2).astype(np.float64)
+    found = counted.column("terms").combine_chunks()
+    lengths = np.diff(found.offsets.to_numpy())
+    terms, at = np.unique(found.flatten().to_numpy().view(np.uint64), return_inverse=True)
+    count = counted.column("counts").combine_chunks().flatten().to_numpy().astype(np.float64)
+    in_other, in_toxic = (
+        np.bincount(at[np.repeat(label == k, lengths)], minlength=len(terms)) for k in (0, 1)
     )
-    surplus = F.col("toxic") - F.col("other") * float(size[1] / max(size[0], 1))
-    strong = rates.where(
-        (surplus >= 3.3 * F.sqrt(F.col("toxic") + F.col("other"))) & (F.col("ratio") >= 3)
-    ).orderBy((-F.col("ratio") * F.col("toxic")), "term").limit(MAX_TERMS).checkpoint()
-    table = strong.toArrow()
-    terms = table.column("term").to_numpy().view(np.uint64)
-    order = np.argsort(terms)
-    in_toxic, in_other = (table.column(c).to_numpy()[order] for c in ("toxic", "other"))
-    terms = terms[order]
     rate = in_toxic * share / max(size[1], 1) + in_other * (1 - share) / max(size[0], 1)
-    idf = 1 + np.log(1 / np.maximum(rate, 1e-9))
-    known = counted.withColumn("row", F.monotonically_increasing_id()).select(
-        "row", "id", "label", F.inline(F.arrays_zip("terms", "counts")).alias("term", "count")
-    ).join(F.broadcast(strong.select("term")), "term").groupBy("row", "id", "label").agg(
-        F.array_sort(F.collect_list(F.struct("term", "count"))).alias("found")
-    ).orderBy(F.xxhash64("id"), "row")
-    rows, background = [], size.copy()
-    for row in known.toLocalIterator():
-        found = np.array([t for t, _ in row["found"]], dtype=np.int64).view(np.uint64)
-        count = np.array([c for _, c in row["found"]], dtype=np.float64)
-        rows.append((row["id"], row["label"], np.searchsorted(terms, found), count))
-        background[row["label"]] -= 1
+    idf = (1 + np.log(1 / np.maximum(rate, 1e-9))) * surplus_weight(in_toxic, in_other, size)
+    rows, background, ends = [], size.copy(), np.cumsum(lengths)
+    for i, key in enumerate(counted.column("id").to_pylist()):
+        if lengths[i]:
+            part = slice(ends[i] - lengths[i], ends[i])
+            rows.append((key, label[i], at[part], count[part]))
+            background[label[i]] -= 1
     weight = np.array([1 - share, share]) / np.maximum(size, 1) * max(size.sum(), 1)
     model = ToxicityModel(ExampleIndex.build(terms, idf, rows), share, weight, neighbours)
     votes = [
-        model.vote(*model.index.nearest(r[2], r[3], neighbours, leave_out=i))
-        for i, r in enumerate(rows)
+        model.vote(*near)
+        for near in model.index.nearest_of([(r[2], r[3]) for r in rows], neighbours, leave_out=0)
     ]
     nothing = model.vote(np.zeros(0, dtype=np.int64), np.zeros(0))
     x = np.array([*votes, nothing, nothing])
@@ -229,12 +243,11 @@ def _score(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterato
                     at = np.minimum(np.searchsorted(index.terms, terms), len(index.terms) - 1)
                     known = np.flatnonzero(index.terms[at] == terms)
                     text = np.searchsorted(first, known, side="right")
-                    for part in np.split(known, np.flatnonzero(np.diff(text)) + 1):
-                        if not len(part):
-                            continue
+                    parts = [p for p in np.split(known, np.flatnonzero(np.diff(text)) + 1) if len(p)]
+                    queries = [np.unique(at[p], return_counts=True) for p in parts]
+                    nearest = index.nearest_of(queries, model.neighbours)
+                    for part, (best, cosines) in zip(parts, nearest, strict=True):
                         row = int(np.searchsorted(first, part[0], side="right")) - 1
-                        term, count = np.unique(at[part], return_counts=True)
-                        best, cosines = index.nearest(term, count, model.neighbours)
                         votes[row] = model.vote(best, cosines)
                         proof[row] = [
                             {"example": str(index.ids[b]), "label": int(index.labels[b]), "cosine": c}
@@ -256,8 +269,8 @@ def score_toxicity(
 
     Returns one row per input row: ``id_col``, ``node`` (hash of id and text), ``held_out``,
     ``score``, ``predicted`` (1 from 0.5) and ``evidence``, up to three examples with label
-    and cosine. Texts that hold none of the terms, such as null and empty ones, all get the
-    same low score. Only the text is looked at; other columns are ignored.
+    and cosine. Texts that share no term with any example, such as null and empty ones, all
+    get the same low score. Only the text is looked at; other columns are ignored.
     """
     model = fit(docs, labels)
     rows = docs.select(

@@ -52,6 +52,19 @@ def test_toxic_documents_go(tables):
     assert kept.where("text not like '%vile%' or text is null").count() >= 480
 
 
+def test_few_toxic_examples_are_enough(spark):
+    """Invented words; `vile` is in 8 labelled documents only."""
+    rng = random.Random(3)
+    texts = [" ".join(rng.choice("abcdefghij") * rng.randint(2, 5) for _ in range(40)) for _ in range(80)]
+    texts = [t + " vile" * (k % 10 == 0) for k, t in enumerate(texts)]
+    asked = [(900, texts[20]), (901, "vile " + texts[1]), (902, texts[2])]
+    docs = spark.createDataFrame([*enumerate(texts), *asked], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(k, int(k % 10 == 0), 1) for k in range(80)], LABELS)
+    found = {r["doc_id"]: r for r in score_toxicity(docs, labels).where("doc_id >= 900").collect()}
+    assert [found[k]["predicted"] for k in (900, 901, 902)] == [1, 1, 0]
+    assert found[900]["evidence"][0]["cosine"] > 0.999
+
+
 @pytest.mark.parametrize("score", [score_toxicity, score_quality])
 def test_no_labels_and_no_documents(spark, tables, score):
     docs, labels = tables

@@ -3,6 +3,7 @@
 Words become a template: numbers, names and units of measure turn into typed placeholders.
 Windows of template words are hash-joined with those of the benchmark. A match counts only
 if its slots are consistent: each value of the question stands for one value in the document.
+Questions that are too short for a window, or hold little but values, are found word for word.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ UNITS = (
     "% percent degrees dollars euros cents usd eur km/h mph watts volts"
 ).split()
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (11, 12, 13))
+#: Shorter questions are not looked for, as their words also meet by chance.
+LEAST_WORDS = 4
 #: Window hashes are first looked up in a bitmap of this many bits, 2 MB.
 FILTER_BITS = 1 << 24
 
@@ -82,9 +85,13 @@ def template(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _windows(
-    size: int, bitmap: np.ndarray | None
+    size: int, bitmap: np.ndarray | None, exact_sizes: list[int]
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Template windows (id, node, pos, key, slots, total) with mostly literal words."""
+    """Template windows (id, node, pos, key, slots, total, exact) with mostly literal words.
+
+    Without a bitmap, texts that have none give windows of their exact words instead, whose
+    length is ``exact``. With one, all texts give exact windows of ``exact_sizes`` too.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,32 +101,50 @@ def _windows(
                 keys = rolling(shape, size)[runs]
                 filled = np.concatenate([[0], np.cumsum(slot)])
                 literal = 2 * (filled[runs + size] - filled[runs]) <= size
-                text = words.text_of()[runs]
-                total = np.bincount(text[literal], minlength=words.rows)
+                runs, keys, text_of = runs[literal], keys[literal], words.text_of()
+                total = np.bincount(text_of[runs], minlength=words.rows)
+                exact, sizes = np.zeros(len(runs), dtype=np.int64), exact_sizes
+                if bitmap is None:
+                    wanted = np.where(total > 0, 0, np.minimum(words.counts, size))
+                    sizes = np.unique(wanted[wanted >= LEAST_WORDS]).tolist()
+                for length in sizes:
+                    more = full_runs(words, length)
+                    if bitmap is None:
+                        more = more[wanted[text_of[more]] == length]
+                        total += np.bincount(text_of[more], minlength=words.rows)
+                    runs = np.concatenate([runs, more])
+                    keys = np.concatenate([keys, rolling(values, length)[more] ^ np.uint64(length)])
+                    exact = np.concatenate([exact, np.full(len(more), length)])
                 if bitmap is not None:
                     bits = keys & np.uint64(FILTER_BITS - 1)
                     hit = bitmap[(bits >> np.uint64(3)).astype(np.int64)]
-                    literal &= (hit >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                runs, keys, text = runs[literal], keys[literal], text[literal]
-                slots = [values[r : r + size][slot[r : r + size]].view(np.int64) for r in runs]
+                    hit = (hit >> (bits & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    runs, keys, exact = runs[hit], keys[hit], exact[hit]
+                text = text_of[runs]
+                slots = [
+                    values[r : r + size][slot[r : r + size] & (e == 0)].view(np.int64)
+                    for r, e in zip(runs, exact, strict=True)
+                ]
                 rows = pa.array(text + words.row)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("id").take(rows), batch.column("node").take(rows),
                         pa.array(runs - words.first[text]), pa.array(keys.view(np.int64)),
-                        pa.array(slots, pa.list_(pa.int64())), pa.array(total[text]),
+                        pa.array(slots, pa.list_(pa.int64())), pa.array(total[text]), pa.array(exact),
                     ],
-                    names=["id", "node", "pos", "key", "slots", "total"],
+                    names=["id", "node", "pos", "key", "slots", "total", "exact"],
                 )
 
     return find
 
 
-def _window_rows(texts: DataFrame, size: int, bitmap: np.ndarray | None) -> DataFrame:
+def _window_rows(
+    texts: DataFrame, size: int, bitmap: np.ndarray | None = None, exact_sizes: list[int] | None = None
+) -> DataFrame:
     kind = texts.schema["id"].dataType.simpleString()
     return texts.mapInArrow(
-        _windows(size, bitmap),
-        f"id {kind}, node bigint, pos bigint, key bigint, slots array<bigint>, total bigint",
+        _windows(size, bitmap, exact_sizes or []),
+        f"id {kind}, node bigint, pos bigint, key bigint, slots array<bigint>, total bigint, exact bigint",
     )
 
 
@@ -140,7 +165,9 @@ def find_leaks(
     the passage, and ``same_values`` (false: the question was re-parameterised). A stretch of
     windows counts only if each value of the item is always replaced by the same value.
 
-    Null and empty texts match nothing, nor do items of fewer than ``window_words`` words.
+    Items without a template window, as they have fewer than ``window_words`` words or hold
+    mostly values, are found by windows of their exact words; a short item is one window.
+    Null and empty texts match nothing, nor do items of fewer than LEAST_WORDS words.
     Repeated rows are reported once. Other columns are ignored.
     """
     def keyed(frame: DataFrame, key: str, text: str) -> DataFrame:
@@ -149,17 +176,20 @@ def find_leaks(
             F.xxhash64(f"`{key}`", f"`{text}`").alias("node"),
         )
 
-    items = _window_rows(keyed(benchmark, item_col, item_text_col).distinct(), window_words, None)
+    items = _window_rows(keyed(benchmark, item_col, item_text_col).distinct(), window_words)
     items = items.select(
         F.col("id").alias("item"), F.col("node").alias("item_node"), F.col("pos").alias("item_pos"),
         "key", F.col("slots").alias("item_slots"), F.col("total").alias("item_windows"),
+        F.col("exact").alias("item_exact"),
     ).checkpoint()
+    # At most one row for each length up to window_words.
+    exact_sizes = [r[0] for r in items.where("item_exact > 0").select("item_exact").distinct().collect()]
     bitmap = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
     bits = items.select(F.col("key").bitwiseAND(F.lit(FILTER_BITS - 1)).cast("int").alias("b"))
     found = bits.distinct().toArrow().column("b").to_numpy()
     np.bitwise_or.at(bitmap, found >> 3, (1 << (found & 7)).astype(np.uint8))
 
-    windows = _window_rows(keyed(docs, id_col, text_col), window_words, bitmap)
+    windows = _window_rows(keyed(docs, id_col, text_col), window_words, bitmap, exact_sizes)
     matches = windows.join(small_or_shuffled(items, 200_000), "key").withColumn(
         "shift", F.col("pos") - F.col("item_pos")
     )
@@ -167,7 +197,7 @@ def find_leaks(
     pairs = F.arrays_zip(F.col("item_slots").alias("i"), F.col("slots").alias("d"))
     aligned = matches.groupBy(*stretch).agg(
         F.collect_set("item_pos").alias("found"), F.min("pos").alias("first"),
-        F.max("pos").alias("last"),
+        F.max(F.expr(f"pos + if(exact > 0, exact, {window_words}) - 1")).alias("last"),
         F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
     )
     consistent = F.size("pairs") == F.size(F.array_distinct(F.col("pairs.i")))
@@ -175,7 +205,7 @@ def find_leaks(
     leaks = aligned.where(consistent).groupBy("id", "node", "item", "item_node", "item_windows").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("covered"),
         F.min("first").alias("first_word"),
-        (F.max("last") + window_words - 1).alias("last_word"),
+        F.max("last").alias("last_word"),
         F.min(same).alias("same_values"),
     )
     return leaks.where(F.col("covered") >= F.col("item_windows") * least_share).select(

@@ -79,6 +79,15 @@ def test_leaks_with_other_values(spark):
     assert find_leaks(docs.limit(0), items).count() == 0
 
 
+def test_short_and_arithmetic_items_leak_word_for_word(spark):
+    short, sums = "What is 12 times 7?", "12 + 7 19 + 5 24 + 6 30 + 9 39 + 1"
+    rows = [(1, f"Then they asked: {short} Nobody knew."), (2, f"so {sums} is long"), (3, short.replace("7", "8")), (4, sums.replace("1", "2"))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, short), (2, sums), (3, "they asked")], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): (r["share"], r["first_word"], r["last_word"]) for r in find_leaks(docs, items).collect()}
+    assert found == {(1, 1): (1.0, 3, 7), (2, 2): (1.0, 1, len(sums.split()))}
+
+
 def test_archives_round_trip(spark, workdir):
     rows = [(3, "http://a/1", "<p>é"), (1, "http://a/2", "<p>é"), (2, None, None), (4, "http://b/\nx", ""), (None, "u", "<p>é"), (5, "http://c", "x\r\n\r\ny")]
     pages = spark.createDataFrame([(*r, "c") for r in rows], "page_id bigint, url string, html string, digest string")

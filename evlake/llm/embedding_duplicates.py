@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,10 +46,13 @@ def spherical_centres(units: np.ndarray, cells: int, rounds: int = 8) -> np.ndar
 
 
 class _Cells:
-    """Which cell a vector belongs to, and which others it may have links in."""
+    """Which cell a vector of one length belongs to, and which others it may have links in.
 
-    def __init__(self, centres: np.ndarray, cosine: float) -> None:
-        self.centres = centres
+    The cells are numbered from ``first``, so that those of different lengths differ.
+    """
+
+    def __init__(self, centres: np.ndarray, cosine: float, first: int) -> None:
+        self.centres, self.first = centres, first
         self.reach = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-9
         self.apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-18))
 
@@ -61,24 +65,27 @@ class _Cells:
         return home, inside
 
 
-def _spread(cells: _Cells) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _spread(cells: dict[int, _Cells]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(node, copies, vector) -> one row for each cell that the vector is compared in."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo in range(0, len(batch), 2000):
-                part = batch.slice(lo, 2000)
-                _, inside = cells.of(_units(part.column("vector")))
-                row, cell = np.nonzero(inside)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.take(pa.array(row)).columns, pa.array(cell)],
-                    names=["node", "copies", "vector", "cell"],
-                )
+                rows = batch.slice(lo, 2000)
+                lengths = pc.list_value_length(rows.column("vector"))
+                for length in lengths.unique().to_pylist():
+                    part, of_length = rows.filter(pc.equal(lengths, length)), cells[length]
+                    _, inside = of_length.of(_units(part.column("vector")))
+                    row, cell = np.nonzero(inside)
+                    yield pa.RecordBatch.from_arrays(
+                        [*part.take(pa.array(row)).columns, pa.array(cell + of_length.first)],
+                        names=["node", "copies", "vector", "cell"],
+                    )
 
     return spread
 
 
-def _compare(cells: _Cells, cosine: float) -> Callable[[tuple, pa.Table], pa.Table]:
+def _compare(every: dict[int, _Cells], cosine: float) -> Callable[[tuple, pa.Table], pa.Table]:
     """Links between two blocks of a cell: their number by vector, and a spanning forest."""
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
@@ -88,6 +95,8 @@ def _compare(cells: _Cells, cosine: float) -> Callable[[tuple, pa.Table], pa.Tab
         table, node = table.take(pa.array(order)), node[order]
         copies, block = table.column("copies").to_numpy(), table.column("block").to_numpy()
         units = _units(table.column("vector").combine_chunks())
+        cells = every[units.shape[1]]
+        cell -= cells.first
         home, inside = cells.of(units)
         linked, found = np.zeros(len(node), dtype=np.int64), []
         for lo in range(0, len(node), 512):
@@ -130,8 +139,8 @@ def linked_vectors(
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest id reachable by links) and ``kept`` (the row that stands for its
     group). Vectors that are null, empty, zero or hold null or non-finite components link
-    with nothing, as do vectors whose length isn't the most common one. Equal vectors,
-    repeated rows too, link with each other. Other columns are ignored.
+    with nothing. Only vectors of the same length can link. Equal vectors, repeated rows too,
+    link with each other. Other columns are ignored.
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
@@ -144,16 +153,17 @@ def linked_vectors(
     classes = rows.where("node is not null").groupBy("node").agg(
         F.count(F.lit(1)).alias("copies"), F.min("id").alias("first_id"),
         F.first("vector").alias("vector"),
-    )
-    common = classes.groupBy(F.size("vector").alias("d")).count().orderBy(
-        F.desc("count"), "d"
-    ).first()
-    length = common["d"] if common else 0
-    classes = classes.where(F.size("vector") == length).checkpoint()
-    total = classes.count()
+    ).checkpoint()
+    totals = classes.groupBy(F.size("vector").alias("d")).count().orderBy("d").collect()
     sample = classes.orderBy("node").limit(SAMPLE_ROWS).select("vector").toArrow()
-    units = _units(sample.column("vector").combine_chunks()) if total else np.ones((1, 1))
-    cells = _Cells(spherical_centres(units, -(-total // CELL_ROWS)), cosine)
+    sample = sample.column("vector").combine_chunks()
+    cells, first = {}, 0
+    for length, total in totals:
+        # Links are found with any centres; a length that the sample lacks gets a single cell.
+        units = sample.filter(pc.equal(pc.list_value_length(sample), length))
+        units = _units(units) if len(units) else np.eye(1, length)
+        cells[length] = _Cells(spherical_centres(units, -(-total // CELL_ROWS)), cosine, first)
+        first += len(cells[length].centres)
 
     placed = classes.select("node", "copies", "vector").mapInArrow(
         _spread(cells), "node bigint, copies bigint, vector array<double>, cell bigint"

@@ -37,6 +37,12 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
     assert got == want | {k: (0, k, True) for k, _ in odd}
 
 
+def test_vectors_of_every_length_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [3.0]), (7, [3.0])]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in found} == {1: 1, 2: 1, 3: 3, 4: 4, 5: 4, 6: 6, 7: 6}
+
+
 def test_bucket_lengths_are_optimal():
     rng = random.Random(1)
     lengths = sorted(rng.sample(range(1, 60), 9))

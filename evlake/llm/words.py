@@ -108,11 +108,16 @@ def text_buffers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.nda
     return offsets, data
 
 
-def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each word of the texts that ``offsets`` cuts ``data`` into."""
+def word_ranges(
+    data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR
+) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word of the texts that ``offsets`` cuts ``data`` into.
+
+    ``separator`` says for each of the 256 byte values whether it parts words.
+    """
     if not len(data):
         return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    inside = ~_SEPARATOR[data]
+    inside = ~separator[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[offsets] = True
     opens = inside.copy()
@@ -123,7 +128,8 @@ def word_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def read_words(
-    column: pa.Array | pa.ChunkedArray, lower: bool = True, chunk_bytes: int = CHUNK_BYTES
+    column: pa.Array | pa.ChunkedArray, lower: bool = True, chunk_bytes: int = CHUNK_BYTES,
+    separator: np.ndarray = _SEPARATOR,
 ) -> Iterator[Words]:
     """The words of every text of a column, a bounded number of bytes at a time."""
     offsets, data = text_buffers(column)
@@ -133,7 +139,7 @@ def read_words(
         stop = min(max(stop, row + 1), total)
         lo, hi = int(offsets[row]), int(offsets[stop])
         part, cuts = data[lo:hi], offsets[row : stop + 1] - lo
-        start, end = word_ranges(part, cuts)
+        start, end = word_ranges(part, cuts, separator)
         yield Words(
             row, stop - row, part, cuts, start, end,
             hash_ranges(part, start, end, lower), np.searchsorted(start, cuts),

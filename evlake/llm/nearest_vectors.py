@@ -206,9 +206,24 @@ def _search(spaces: dict[int, _Space], size: int, limit: float) -> Callable[[pa.
     return search
 
 
+def _norms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Vectors -> for each number of components in a batch, the number of vectors and the largest norm."""
+    for batch in batches:
+        column = batch.column("vector")
+        lengths = np.diff(column.offsets.to_numpy())
+        for length in np.unique(lengths):
+            vectors = _matrix(column.take(pa.array(np.flatnonzero(lengths == length))))
+            largest = np.abs(vectors).max()
+            norm = largest * np.linalg.norm(vectors / largest, axis=1).max()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([length], pa.int32()), pa.array([len(vectors)]), pa.array([norm])], names=["d", "n", "m"]
+            )
+
+
 def _spaces(nodes: DataFrame, projections: int) -> dict[int, _Space]:
     """Projections and cells for every length of vector that occurs, from a bounded sample."""
-    totals = nodes.groupBy(F.size("vector").alias("d")).agg(F.count(F.lit(1)).alias("n"), F.max("norm").alias("m")).collect()
+    norms = nodes.select("vector").mapInArrow(_norms, "d int, n bigint, m double")
+    totals = norms.groupBy("d").agg(F.sum("n").alias("n"), F.max("m").alias("m")).collect()
     spaces, first = {}, 0
     for row in sorted(totals):
         directions = np.random.default_rng(row["d"]).normal(size=(row["d"] + 1, projections))
@@ -261,9 +276,7 @@ def nearest_vectors(
     again = F.lag("id").over(order).eqNullSafe(F.col("id"))
     ranked_copies.withColumn("again", again).where(~F.col("again")).drop("again").write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    largest = F.array_max(F.transform("vector", F.abs))
-    squares = F.aggregate("vector", F.lit(0.0), lambda a, v: a + (v / largest) * (v / largest))
-    nodes = rows.where("place = 1").select("node", "vector", (largest * F.sqrt(squares)).alias("norm"))
+    nodes = rows.where("place = 1").select("node", "vector")
     usable(queries).withColumnRenamed("id", "query_id").dropDuplicates(["query_id", "node"]).write.parquet(f"{folder}/queries")
     asked = spark.read.parquet(f"{folder}/queries")
     spaces = _spaces(nodes, projections)

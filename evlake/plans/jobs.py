@@ -17,6 +17,7 @@ from evlake.operators.casts import cast_numeric
 from evlake.plans import normalized, star
 from evlake.schemas import TYPED_REGISTRATION_SCHEMA
 from evlake.session import fresh_work_dir
+from evlake.sources.audit import audit_exports
 from evlake.sources.catalog import ensure_layers, save_as_table
 from evlake.sources.sinks import write_with_rejects
 
@@ -337,6 +338,11 @@ def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.header_columns(load(spark, tables_dir, "envelopes"))
 
 
+def export_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What an ingest of each landed export file would accept, reject and repeat."""
+    return audit_exports(load(spark, tables_dir, "export_docs"))
+
+
 # Star tables: each written to a fresh folder and read back.
 
 

@@ -36,6 +36,12 @@ RECORD_FIELDS: list[str] = [
     "computed_region_8ddd_yn5v",
 ]
 
+# The same fields as the header of an export file spells them.
+EXPORT_FIELD_NAMES: list[str] = [
+    "_2020_census_tract" if f == "census_tract_2020" else f":@{f}" if f.startswith("computed_region_") else f
+    for f in RECORD_FIELDS
+]
+
 # Fields that become 32-bit integers in the typed (curated) table.
 NUMERIC_FIELDS: list[str] = [
     "electric_range",

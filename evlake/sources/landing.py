@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.sources.exports import bad_file_reason, read_variant_documents
+from evlake.sources.exports import read_variant_documents, rejected_files
 from evlake.sources.sinks import read_text_files, write_files
 
 
@@ -21,7 +21,8 @@ def land_raw_json(
     under the same relative path in a new version of the zone, so a file that has left
     the source leaves the zone too. :func:`latest_landing` finds the last whole version. The document is carried as a variant, so
     every field survives and key quoting, spacing and escapes are normalized.
-    Returns the number of files written and the rejected (cut-off) files.
+    Returns the number of files written and the rejected files, which are not one whole document.
+    If none is good, the new version of the zone is empty.
     """
     docs = read_variant_documents(spark, source_root, options)
     good = docs.where(~F.col("_bad")).select("path", F.to_json("v").alias("content"))
@@ -30,8 +31,7 @@ def land_raw_json(
     # The version counts from here on: an unfinished run never becomes the latest.
     finished = spark.createDataFrame([(version, written)], "version string, files bigint")
     finished.write.mode("append").parquet(f"{zone_root}/_versions")
-    rejected = docs.where(F.col("_bad")).select("path", bad_file_reason(F.col("v")).alias("reason"))
-    return written, rejected
+    return written, rejected_files(docs)
 
 
 def latest_landing(spark: SparkSession, zone_root: str) -> str:
@@ -42,4 +42,7 @@ def latest_landing(spark: SparkSession, zone_root: str) -> str:
 
 def landed_lines(spark: SparkSession, zone_root: str) -> DataFrame:
     """Path and line of every document in the latest version of the zone."""
+    last = spark.read.parquet(f"{zone_root}/_versions").orderBy(F.desc("version")).first()
+    if not last["files"]:
+        return spark.createDataFrame([], "path string, line string")
     return read_text_files(spark, latest_landing(spark, zone_root))

@@ -9,24 +9,28 @@ from evlake.functions import quoted
 
 
 def latest_registrations(
-    df: DataFrame, key: str = "sid", version: str = "updated_at"
+    df: DataFrame, key: str = "sid", version: str = "updated_at", then_by: str | None = None
 ) -> DataFrame:
     """One row per key: the row whose ``version`` (epoch seconds as text) is greatest.
 
+    A version that is no integer is older than any integer. Of equal versions, the one with the
+    greatest ``then_by`` column wins, and otherwise an arbitrary but fixed one.
+
     ``max_by`` over a struct of the row is an aggregate, so it combines map-side:
     repeated rows and superseded versions of one key collapse inside each input
     partition before the shuffle, and a very hot key reaches its reducer as a few
-    partial rows. Rows equal in key and version are identical copies, so ties
-    cannot change the result. Rows with a null key are kept with exact repeats
-    removed.
+    partial rows. Rows with a null key are kept with exact repeats removed.
     """
     cols = df.columns
     row = F.struct(*[F.col(quoted(c)) for c in cols])
     k = F.col(quoted(key))
+    age = F.struct(
+        F.col(quoted(version)).try_cast("bigint"), F.col(quoted(then_by)) if then_by else F.lit(0), F.xxhash64(*map(quoted, cols))
+    )
     keyed = (
         df.where(k.isNotNull())
         .groupBy(k.alias("_key"))
-        .agg(F.max_by(row, F.col(quoted(version)).try_cast("bigint")).alias("_row"))
+        .agg(F.max_by(row, age).alias("_row"))
         .select("_row.*")
     )
     unkeyed = df.where(k.isNull()).dropDuplicates()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from evlake.operators import analytics, dedup, keys, profile, quality, reshape, revisions
 from evlake.operators.casts import cast_numeric
-from evlake.plans import normalized, star
+from evlake.plans import current, normalized, star
 from evlake.schemas import TYPED_REGISTRATION_SCHEMA
 from evlake.session import fresh_work_dir
 from evlake.sources.audit import audit_exports
@@ -334,6 +334,28 @@ def late_update_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _both_batches(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    return typed_registrations(spark, tables_dir), typed_registrations(spark, tables_dir, "registration_deltas")
+
+
+def registration_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every registration record: when it held and what it changed."""
+    return revisions.version_history(*_both_batches(spark, tables_dir))
+
+
+def fleet_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles per postal code at every month's end, with growth and moves."""
+    return revisions.fleet_history(revisions.version_history(*_both_batches(spark, tables_dir)))
+
+
+def curated_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored table of current registrations after a later export batch was merged into it."""
+    root = fresh_work_dir(spark, "current")
+    for batch in _both_batches(spark, tables_dir):
+        current.merge_batch(spark, root, batch)
+    return current.read_current(spark, root)
+
+
 def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.header_columns(load(spark, tables_dir, "envelopes"))
 

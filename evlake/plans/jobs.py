@@ -12,14 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evlake.operators import analytics, dedup, keys, profile, quality, reshape, revisions
+from evlake.operators import (
+    analytics,
+    dedup,
+    keys,
+    market,
+    places,
+    profile,
+    quality,
+    reshape,
+    revisions,
+)
 from evlake.operators.casts import cast_numeric
 from evlake.plans import current, normalized, star
 from evlake.schemas import TYPED_REGISTRATION_SCHEMA
 from evlake.session import fresh_work_dir
 from evlake.sources.audit import audit_exports
 from evlake.sources.catalog import ensure_layers, save_as_table
-from evlake.sources.sinks import write_with_rejects
+from evlake.sources.sinks import write_parquet, write_with_rejects
 
 
 def load(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -356,6 +366,37 @@ def curated_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current.read_current(spark, root)
 
 
+def market_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each make's share of the vehicles registered per year, and its change."""
+    return market.market_trend(latest_registrations(spark, tables_dir))
+
+
+def city_make_association(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether, and how strongly, the choice of make is related to the city."""
+    return market.association(registrations(spark, tables_dir), "city", "make")
+
+
+def vehicles_by_utility(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electric vehicles per single utility: the charging load it has to plan for."""
+    return market.vehicles_by_utility(latest_registrations(spark, tables_dir))
+
+
+def vehicles_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles within 10 km of every location: where chargers would serve the most drivers."""
+    return places.vehicles_nearby(latest_registrations(spark, tables_dir))
+
+
+def range_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records with their missing ranges filled, stored beside the two rankings that use them."""
+    root = fresh_work_dir(spark, "ranges")
+    write_parquet(market.fill_ranges(latest_registrations(spark, tables_dir)), f"{root}/registrations")
+    filled = spark.read.parquet(f"{root}/registrations")
+    ranked = filled.withColumn("electric_range", F.col("filled_range"))
+    for name, ranking in (("range_by_make", analytics.range_by_make), ("recommended_models", analytics.recommended_models)):
+        write_parquet(ranking(ranked), f"{root}/{name}")
+    return filled
+
+
 def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.header_columns(load(spark, tables_dir, "envelopes"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from evlake.operators import (
     analytics,
     dedup,
+    dependencies,
     keys,
     market,
     places,
@@ -22,9 +23,10 @@ from evlake.operators import (
     quality,
     reshape,
     revisions,
+    spellings,
 )
 from evlake.operators.casts import cast_numeric
-from evlake.plans import current, normalized, star
+from evlake.plans import current, normalized, profiles, star
 from evlake.schemas import TYPED_REGISTRATION_SCHEMA
 from evlake.session import fresh_work_dir
 from evlake.sources.audit import audit_exports
@@ -397,6 +399,34 @@ def range_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return filled
 
 
+def stored_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The profile of each year, from stored profiles of months to which a later batch was added."""
+    root = fresh_work_dir(spark, "profiles")
+    for name, batch in zip(("first", "second"), _both_batches(spark, tables_dir), strict=True):
+        stored = profiles.add_to_profiles(spark, root, batch, name)
+    return profiles.yearly_profile(stored)
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the normalized model determine others: evidence for its natural keys."""
+    return dependencies.column_dependencies(latest_registrations(spark, tables_dir))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Different spellings of one make, model, city or county, with the likely right one."""
+    return spellings.spelling_variants(registrations(spark, tables_dir))
+
+
+def model_append_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact of a stored normalized model after one more export batch, which is offered twice."""
+    first, second = _both_batches(spark, tables_dir)
+    names, root = load(spark, tables_dir, "state_names"), fresh_work_dir(spark, "model")
+    normalized.normalized_model_job(first, names, root)
+    for _ in range(2):
+        model = normalized.append_batch(second, names, root, "second")
+    return model["ev_registration"]
+
+
 def header_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reshape.header_columns(load(spark, tables_dir, "envelopes"))
 

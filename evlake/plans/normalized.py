@@ -356,12 +356,18 @@ def _loaded(spark: SparkSession, batch: str, folder: str) -> DataFrame:
 
 
 def stored_model(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The stored dimensions, and the fact and rejects of every batch loaded so far."""
+    """The stored dimensions, and the fact and rejects of all batches loaded so far.
+
+    The fact has one row per distinct key; the counts of the batches are added up.
+    """
     root = root.rstrip("/")
     folders = [r["folder"] for r in spark.read.parquet(f"{root}/loaded_batches").collect()]
     tables = {d.name: spark.read.parquet(f"{root}/{d.name}") for d in DIMENSIONS}
     for name in ("ev_registration", "ev_registration_rejects"):
         tables[name] = spark.read.parquet(*[f"{root}/{folder}{name}" for folder in folders])
+    if len(folders) > 1:
+        sales = F.sum("sales_count").cast("int").alias("sales_count")
+        tables["ev_registration"] = tables["ev_registration"].groupBy(*FACT_KEYS).agg(sales)
     return tables
 
 

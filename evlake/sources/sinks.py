@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,6 +14,10 @@ from evlake.functions import quoted, relative_path
 from evlake.session import arrow_uri, qualified_uri
 
 
+#: Stands for empty text in the folder names of a partition column.
+EMPTY_TEXT = "__EMPTY_TEXT__"
+
+
 def partition_for_write(df: DataFrame, cols: Sequence[str], layout: str = "rebalance") -> DataFrame:
     """Shuffle rows before a write partitioned by ``cols``.
 
@@ -46,16 +50,15 @@ def write_parquet(
 ) -> None:
     """Write ``df`` as Parquet in ``mode`` (``overwrite`` or ``append``), optionally partitioned.
 
-    Partitioned writes first go through :func:`partition_for_write`. Empty text in a text
-    partition column is an error, because a folder name can't tell it from null.
+    Partitioned writes first go through :func:`partition_for_write`. A folder name can't tell
+    empty text from null, so it is written as ``EMPTY_TEXT``; :func:`read_parquet_as` can turn that back.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported mode {mode!r}")
     cols = list(partition_by or [])
     texts = [c for c in cols if isinstance(df.schema[c].dataType, T.StringType)]
     for c in texts:
-        message = F.lit(f"empty text in partition column {c}")
-        df = df.withColumn(c, F.when(F.col(quoted(c)) == "", F.raise_error(message)).otherwise(F.col(quoted(c))))
+        df = df.withColumn(c, F.when(F.col(quoted(c)) == "", F.lit(EMPTY_TEXT)).otherwise(F.col(quoted(c))))
     out = partition_for_write(df, cols, layout) if cols else df
     writer = out.write.mode(mode)
     if cols:
@@ -63,15 +66,25 @@ def write_parquet(
     writer.parquet(path)
 
 
-def read_parquet_as(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_parquet_as(
+    spark: SparkSession, path: str, schema: T.StructType, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Read Parquet written from a frame of ``schema``, restoring types and column order.
 
     Partition values come back as the text they were written with (``"01234"``
     stays text, ``"2020"`` is not turned into an integer) because the schema is
     given rather than inferred; partition columns return to their original place.
+    Name them in ``partition_by`` to get empty text back as it was.
     """
     df = spark.read.schema(schema).parquet(path)
-    return df.select(*[quoted(f.name) for f in schema.fields])
+
+    def restored(field: T.StructField) -> Column:
+        column = F.col(quoted(field.name))
+        if field.name in partition_by and isinstance(field.dataType, T.StringType):
+            return F.when(column == EMPTY_TEXT, F.lit("")).otherwise(column).alias(field.name)
+        return column
+
+    return df.select(*map(restored, schema.fields))
 
 
 def write_with_rejects(rows: DataFrame, rejects: DataFrame, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -10,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from evlake.operators.analytics import rank
 from evlake.streaming.loads import ANY_FILE_AGE
 
+_FINISHED = "version bigint, folder string"
+
 
 def stream_model_counts(
     spark: SparkSession,
@@ -27,7 +31,7 @@ def stream_model_counts(
     source offsets, so a restart resumes without losing or recounting rows. No
     watermark is used: every row counts, however late. After each micro-batch
     the complete, updated ranking is published as a new version under
-    ``publish_path``, so readers always find a complete one.
+    ``publish_path``. Readers take the last one that is listed as finished.
     """
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if max_files_per_trigger:
@@ -36,7 +40,11 @@ def stream_model_counts(
     counts = rows.groupBy("model").agg(F.count(F.lit(1)).alias("count"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{publish_path}/version={batch_id}")
+        folder = f"{batch_id}-{uuid.uuid4().hex}"
+        batch.write.parquet(f"{publish_path}/rankings/{folder}")
+        # The version counts from here on; a repeated batch adds an equal one.
+        finished = batch.sparkSession.createDataFrame([(batch_id, folder)], _FINISHED).coalesce(1)
+        finished.write.mode("append").parquet(f"{publish_path}/finished")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -49,6 +57,6 @@ def stream_model_counts(
 
 def published_ranking(spark: SparkSession, publish_path: str) -> DataFrame:
     """The last published ranking, highest count first, ties by model."""
-    versions = spark.read.parquet(publish_path)
-    last = versions.agg(F.max("version")).first()[0]
-    return rank(versions.where(F.col("version") == last).select("model", "count"), ["count"], ["model"])
+    last = spark.read.schema(_FINISHED).parquet(f"{publish_path}/finished").orderBy(F.desc("version")).first()
+    ranking = spark.read.parquet(f"{publish_path}/rankings/{last['folder']}")
+    return rank(ranking.select("model", "count"), ["count"], ["model"])

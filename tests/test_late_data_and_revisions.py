@@ -3,7 +3,6 @@
 import os
 import time
 
-import pytest
 from pyspark.sql import functions as F
 
 from evlake.functions import text_to_int
@@ -66,10 +65,11 @@ def test_numbers_are_cut_not_rounded(spark):
     assert [r[0] for r in frame.select(text_to_int("t")).collect()] == [199, 0, 0, 7, None, 7, None, -12, None]
 
 
-def test_empty_partition_text_is_an_error(spark, workdir):
-    frame = spark.createDataFrame([("", 1)], "p string, v int")
-    with pytest.raises(Exception, match="empty text in partition column"):
-        sinks.write_parquet(frame, f"{workdir}/t", partition_by=["p"])
+def test_empty_partition_text_and_null_stay_apart(spark, workdir):
+    frame = spark.createDataFrame([("", 1), (None, 2), ("01", 3)], "p string, v int")
+    for layout in ("rebalance", "hash"):
+        sinks.write_parquet(frame, f"{workdir}/t", partition_by=["p"], layout=layout)
+        assert sorted(map(tuple, sinks.read_parquet_as(spark, f"{workdir}/t", frame.schema, ["p"]).collect()), key=str) == [("", 1), ("01", 3), (None, 2)]
 
 
 def test_line_reader_accepts_documents_without_view_id(spark, workdir):

@@ -1,9 +1,10 @@
 """Near-duplicate vectors: spherical k-means cells, blocked cosine products inside cells.
 
-A vector is also copied to every other cell whose border is so near that a link could cross
-it. For two unit vectors with a cosine of at least s, the distance is at most
-sqrt(2 - 2s); if they lie in different cells, one of them is within half of that of the plane
-between the two centres. Comparing cells by themselves therefore finds every link.
+Every vector is compared with those of its own cell and of the next nearest ones, so the work grows
+in proportion to the vectors. Links that cross more cells can be missed. On request, a vector is
+compared in every cell whose border is so near that a link could cross it instead: for two unit vectors
+with a cosine of at least s, the distance is at most sqrt(2 - 2s); if they lie in different cells, one
+of them is within half of that of the plane between the two centres. That finds every link.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ from evlake.session import checkpoint_dir
 #: Vectors that the cell centres are fitted on; all vectors are then put into cells.
 SAMPLE_ROWS = 20_000
 #: Aimed-at vectors for each cell, and the most that one block of a cell holds on average.
-CELL_ROWS = 1024
+CELL_ROWS, BLOCK_ROWS = 1024, 8192
+#: Nearest cells that a vector is compared in.
+CELLS_SEARCHED = 3
 
 
 def _units(column: pa.Array) -> np.ndarray:
@@ -51,14 +54,20 @@ class _Cells:
     The cells are numbered from ``first``, so that those of different lengths differ.
     """
 
-    def __init__(self, centres: np.ndarray, cosine: float, first: int) -> None:
-        self.centres, self.first = centres, first
+    def __init__(self, centres: np.ndarray, cosine: float, first: int, searched: int | None) -> None:
+        self.centres, self.first, self.searched = centres, first, searched
         self.reach = np.sqrt(max(0.0, 2 - 2 * cosine)) / 2 + 1e-9
         self.apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-18))
 
     def of(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = units @ self.centres.T
         home = near.argmax(axis=1)
+        if self.searched is not None:
+            inside = np.zeros(near.shape, dtype=bool)
+            some = np.argpartition(-near, min(self.searched, near.shape[1]) - 1, axis=1)[:, : self.searched]
+            np.put_along_axis(inside, some, True, axis=1)
+            inside[np.arange(len(units)), home] = True
+            return home, inside
         gap = (near[np.arange(len(units)), home][:, None] - near) / self.apart[home]
         inside = gap <= self.reach
         inside[np.arange(len(units)), home] = True
@@ -99,22 +108,24 @@ def _compare(every: dict[int, _Cells], cosine: float) -> Callable[[tuple, pa.Tab
         cell -= cells.first
         home, inside = cells.of(units)
         linked, found = np.zeros(len(node), dtype=np.int64), []
-        for lo in range(0, len(node), 512):
-            one = slice(lo, min(lo + 512, len(node)))
-            near = units[one] @ units.T >= cosine
-            near &= (home[one, None] == cell) | (home[None, :] == cell)
+        # Every link that counts here has an end that is at home in this cell.
+        at_home = np.flatnonzero(home == cell)
+        for lo in range(0, len(at_home), 512):
+            rows = at_home[lo : lo + 512]
+            near = units[rows] @ units.T >= cosine
             if first != second:
-                near &= block[one, None] != block[None, :]
-            near[np.arange(one.stop - lo), np.arange(lo, one.stop)] = False
+                near &= block[rows, None] != block[None, :]
+            near[np.arange(len(rows)), rows] = False
             i, j = np.nonzero(near)
-            i += lo
+            i = rows[i]
             # A pair that also meets in a lower cell is left to that cell.
-            other = np.where(home[i] == cell, home[j], home[i])
-            inner = np.where(home[i] == cell, i, j)
-            mine = (other == cell) | ~inside[inner, other] | (cell < other)
+            other = home[j]
+            mine = (other == cell) | ~inside[i, other] | (cell < other)
             i, j = i[mine], j[mine]
             np.add.at(linked, i, copies[j])
-            found.append(np.stack([i, j]))
+            visiting = home[j] != cell
+            np.add.at(linked, j[visiting], copies[i[visiting]])
+            found += [np.stack([i, j]), np.stack([j[visiting], i[visiting]])]
         i, j = np.concatenate(found, axis=1) if found else np.zeros((2, 0), dtype=np.int64)
         part = np.arange(len(node))
         while len(i):
@@ -132,9 +143,14 @@ def _compare(every: dict[int, _Cells], cosine: float) -> Callable[[tuple, pa.Tab
 
 
 def linked_vectors(
-    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95
+    vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
+    searched: int | None = CELLS_SEARCHED,
 ) -> DataFrame:
-    """Links between all vectors with a cosine of at least ``cosine``, and their groups.
+    """Links between vectors with a cosine of at least ``cosine``, and their groups.
+
+    Each vector is compared in its ``searched`` nearest cells. That finds nearly all links, and none
+    that isn't one; with None, every link is found, at a cost that can grow with the square of the
+    vectors.
 
     Returns one row per input row: ``id_col``, ``n_links`` (other rows linked directly),
     ``component_id`` (smallest id reachable by links) and ``kept`` (the row that stands for its
@@ -144,9 +160,9 @@ def linked_vectors(
     """
     spark = vectors.sparkSession
     checkpoint_dir(spark)
-    rows = vectors.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector")
-    )
+    given = vectors.schema[vector_col].dataType.simpleString()
+    kind = given if given == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{vector_col}`").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
     usable = F.coalesce(finite & F.exists("vector", lambda v: v != 0), F.lit(False))
     rows = rows.select("id", "vector", F.when(usable, F.xxhash64("vector")).alias("node"))
@@ -162,15 +178,15 @@ def linked_vectors(
         # Links are found with any centres; a length that the sample lacks gets a single cell.
         units = sample.filter(pc.equal(pc.list_value_length(sample), length))
         units = _units(units) if len(units) else np.eye(1, length)
-        cells[length] = _Cells(spherical_centres(units, -(-total // CELL_ROWS)), cosine, first)
+        cells[length] = _Cells(spherical_centres(units, -(-total // CELL_ROWS)), cosine, first, searched)
         first += len(cells[length].centres)
 
     placed = classes.select("node", "copies", "vector").mapInArrow(
-        _spread(cells), "node bigint, copies bigint, vector array<double>, cell bigint"
+        _spread(cells), f"node bigint, copies bigint, vector {kind}, cell bigint"
     ).checkpoint()
     # A row for each cell: their number is bounded by the sample.
     sizes = placed.groupBy("cell").agg(
-        F.ceil(F.count(F.lit(1)) / (2 * CELL_ROWS)).cast("int").alias("blocks")
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")
     )
     blocked = placed.join(F.broadcast(sizes), "cell").withColumn(
         "block", F.pmod(F.xxhash64("node", "cell"), F.col("blocks")).cast("int")

@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from evlake.llm.decontamination import find_leaks, without_leaks
@@ -18,8 +19,10 @@ from evlake.llm.page_text import extract_texts, page_text
 from evlake.llm.web_archive import read_archives, write_archives
 
 
-def test_vector_links_equal_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("block", [8192, 40])
+def test_vector_links_equal_all_pairs(spark, monkeypatch, block):
     monkeypatch.setattr("evlake.llm.embedding_duplicates.CELL_ROWS", 20)
+    monkeypatch.setattr("evlake.llm.embedding_duplicates.BLOCK_ROWS", block)
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 8))
     vectors = np.vstack([base + rng.normal(scale=s, size=base.shape) for s in (0, 0.05, 0.2, 0.3)])
@@ -31,12 +34,25 @@ def test_vector_links_equal_all_pairs(spark, monkeypatch):
         part = np.minimum(part, np.where(linked, part, len(unit)).min(axis=1))
     odd = [(900, None), (901, []), (902, [0.0] * 8), (903, [1.0, None] * 4), (904, [math.nan] * 8), (905, [math.inf] * 8)]
     rows = [(k, v.tolist(), "clash") for k, v in enumerate(vectors)] + [(*o, None) for o in odd]
-    found = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, node string"))
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, node string"), searched=None)
     got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in found.collect()}
     want = {k: (int(linked[k].sum()), int(part[k]), bool(part[k] == k)) for k in range(len(unit))}
     assert got == want | {k: (0, k, True) for k, _ in odd}
 
 
+def test_near_cells_hold_nearly_all_links(spark, monkeypatch):
+    monkeypatch.setattr("evlake.llm.embedding_duplicates.CELL_ROWS", 100)
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(1500, 32))
+    vectors = np.vstack([base, base + rng.normal(scale=0.3, size=base.shape)]).astype(np.float32)
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    frame = spark.createDataFrame([(k, v) for k, v in enumerate(vectors.tolist())], "vec_id bigint, embedding array<float>")
+    got = {r["vec_id"]: r["n_links"] for r in linked_vectors(frame).collect()}
+    assert all(got[k] <= n for k, n in enumerate(linked)) and sum(got.values()) >= 0.95 * linked.sum() > 1000
+    assert linked_vectors(frame.limit(0)).count() == 0
+
+
 def test_vectors_of_every_length_link(spark):
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, [0.0, 1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [3.0]), (7, [3.0])]
     found = linked_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()

@@ -1,6 +1,8 @@
 """Grouped prefix join: documents whose word-shingle sets have a high Jaccard similarity.
 
-Each document's distinct shingles are put in one global order, frequent shingles last.
+Each document's distinct shingles are put in one global order, from rare to frequent. All
+shingles of the corpus are counted for it in a hashed table of fixed size; those that share a
+slot share a count, which changes the order but not the result.
 Two sets with Jaccard similarity of at least t share a shingle within their first
 n - ceil(t * n) + 1 shingles, their prefixes. Documents with the same size and prefix form
 one group, and groups that share a prefix shingle are compared by the number of prefix
@@ -32,9 +34,10 @@ from evlake.llm.joins import small_or_shuffled, without_rows
 from evlake.llm.words import Words, full_runs, mix, read_words, rolling
 from evlake.session import checkpoint_dir
 
-#: Frequent shingles that are ordered last; more of them would only save time.
-MAX_FREQUENT = 200_000
-_COUNTED_BYTES = 8_000_000
+#: Slots of the table that counts shingles, and parts that it is summed up in.
+COUNT_SLOTS, _TABLE_PARTS = 1 << 20, 16
+#: A slot is frequent from so many times the number of shingles of a middling slot.
+_FREQUENT_TIMES = 4
 _TOP = np.uint64(1 << 63)
 _LEADER_SHINGLES = 6
 _LEADER_ROUNDS = 2
@@ -55,33 +58,54 @@ def _shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
             yield np.zeros(0, dtype=np.uint64)
 
 
-def _frequent(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Shingles found in several texts of a chunk, with their number of texts."""
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) % np.uint64(COUNT_SLOTS)).astype(np.int64)
+
+
+def _count_shingles(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task's texts -> its number of shingles in every slot, cut into parts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros(COUNT_SLOTS, dtype=np.int64)
         for batch in batches:
-            for words in read_words(batch.column(0), chunk_bytes=_COUNTED_BYTES):
-                runs = full_runs(words, size)
-                hashes = rolling(words.hashes, size)[runs] >> np.uint64(1)
-                texts = words.text_of()[runs].astype(np.uint64)
-                order = np.argsort(hashes, kind="stable")
-                hashes, texts = hashes[order], texts[order]
-                fresh = np.ones(len(hashes), dtype=bool)
-                fresh[1:] = (hashes[1:] != hashes[:-1]) | (texts[1:] != texts[:-1])
-                found, counts = np.unique(hashes[fresh], return_counts=True)
-                often = counts >= 4
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[often].view(np.int64)), pa.array(counts[often])],
-                    names=["shingle", "texts"],
-                )
+            for words in read_words(batch.column(0)):
+                shingles = rolling(words.hashes, size)[full_runs(words, size)] >> np.uint64(1)
+                table += np.bincount(_slots(shingles), minlength=COUNT_SLOTS)
+        if table.any():
+            parts = np.minimum(table, 2**32 - 1).astype(np.uint32).reshape(_TABLE_PARTS, -1)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(_TABLE_PARTS, dtype=np.int32)), pa.array([p.tobytes() for p in parts])],
+                names=["part", "counts"],
+            )
 
     return count
 
 
+def _sum_tables(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One part of all tasks' tables -> its sums, rounded to steps of a quarter power of two."""
+    total = np.zeros(COUNT_SLOTS // _TABLE_PARTS, dtype=np.float64)
+    for batch in batches:
+        for counts in batch.column("counts").to_pylist():
+            total += np.frombuffer(counts, dtype=np.uint32)
+    levels = np.round(4 * np.log2(total + 1)).astype(np.uint8)
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([levels.tobytes()])], names=["part", "levels"])
+
+
+def _frequency_levels(texts: DataFrame, size: int) -> np.ndarray:
+    """How frequent the shingles of each slot are, over all texts: one byte for each slot."""
+    counted = texts.select("text").mapInArrow(_count_shingles(size), "part int, counts binary")
+    parts = sorted(map(tuple, counted.groupBy("part").applyInArrow(_sum_tables, "part int, levels binary").collect()))
+    return np.frombuffer(b"".join(levels for _, levels in parts), dtype=np.uint8) if parts else np.zeros(COUNT_SLOTS, np.uint8)
+
+
 def _prefixes(
-    size: int, least: Fraction, frequent: np.ndarray
+    size: int, least: Fraction, levels: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per text: number of shingles, fingerprint and bitmap of the set, and the prefix."""
+    """Per text: number of shingles, fingerprint and bitmap of the set, and the prefix.
+
+    The top bit marks shingles of frequent slots.
+    """
+    often = np.median(levels) + 4 * np.log2(_FREQUENT_TIMES)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -98,12 +122,11 @@ def _prefixes(
                     )
                     place = (scrambled % np.uint64(bits.shape[1])).astype(np.int64)
                     bits[row] = np.bincount(place, minlength=bits.shape[1]) & 1
-                    rare.append(n)
-                    if len(frequent) and n:
-                        at = np.searchsorted(frequent, found)
-                        last = frequent[np.minimum(at, len(frequent) - 1)] == found
-                        found = np.concatenate([found[~last], found[last] | _TOP])
-                        rare[-1] -= int(last.sum())
+                    level = levels[_slots(found)]
+                    order = np.argsort(level, kind="stable")
+                    frequent = level[order] > often
+                    found = found[order] | np.where(frequent, _TOP, np.uint64(0))
+                    rare.append(n - int(frequent.sum()))
                     kept = n - -(-least.numerator * n // least.denominator) + 1
                     prefixes.append(found[: kept if n else 0].view(np.int64))
                 ends = np.cumsum([0, *map(len, prefixes)])
@@ -207,16 +230,9 @@ def similar_components(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"),
         F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("node"),
     )
-    frequent = np.sort(
-        texts.select("text")
-        .mapInArrow(_frequent(shingle_words), "shingle bigint, texts bigint")
-        .groupBy("shingle").agg(F.sum("texts").alias("texts"))
-        .orderBy(F.desc("texts"), "shingle").limit(MAX_FREQUENT)
-        .select("shingle").toArrow().column("shingle").to_numpy()
-    ).view(np.uint64)
     id_type = texts.schema["id"].dataType.simpleString()
     index = texts.mapInArrow(
-        _prefixes(shingle_words, least, frequent),
+        _prefixes(shingle_words, least, _frequency_levels(texts, shingle_words)),
         f"id {id_type}, node bigint, n bigint, print binary, prefix array<bigint>, rare bigint, "
         + ", ".join(f"{x} bigint" for x in _BITS),
     ).checkpoint()

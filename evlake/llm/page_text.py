@@ -22,7 +22,10 @@ from evlake.llm.joins import small_or_shuffled
 from evlake.session import checkpoint_dir
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S
+    # A quote counts only after "="; a stray one is part of the tag, as browsers take it.
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)"
+    r"((?:[^<>\"'=]++|=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[=\"'])*+)>|<[!?/][^>]*>",
+    re.S,
 )
 _ATTRIBUTE = re.compile(r"([\w-]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?")
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -45,6 +48,12 @@ _NO_TEXT_NAMES = set(
     "menu nav navbar navigation breadcrumb breadcrumbs footer masthead comment comments disqus respond "
     "replies reply share sharing social related recommended widget toolbar pagination skip".split()
 )
+#: Words that say no more about an element than the names above, as in "share-buttons".
+_FILL_WORDS = set(
+    "area article bar block body bottom box button buttons container content entry footer form group header "
+    "icons inline inner item items left link links list main module more news outer page panel post posts right "
+    "row section site slot stories tags thread title top unit wrap wrapper".split()
+)
 #: An opening tag ends these open elements first, up to the nearest of the second set.
 _ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -60,6 +69,7 @@ class Element:
     start: int
     hidden: bool
     parent: Element | None
+    by_name: bool = False
     end: int = -1
     key: int = 0
 
@@ -72,17 +82,52 @@ class Page:
     elements: list[Element] = field(default_factory=list)
 
 
-def _is_hidden(tag: str, attributes: str, inside_article: bool) -> bool:
-    if tag in _NO_TEXT or tag == "header" and not inside_article:
-        return True
-    if not attributes or tag in _CONTENT:
-        return False
-    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)}
-    names = re.split(r"[^a-z]+", f"{found.get('class', '')} {found.get('id', '')}")
-    return (
-        "hidden" in found or found.get("aria-hidden") == "true"
-        or found.get("role") in _NO_TEXT_ROLES or not _NO_TEXT_NAMES.isdisjoint(names)
-    )
+def _names_boilerplate(names: str, inside_article: bool) -> bool:
+    """Whether a class or id names boilerplate.
+
+    "has-sidebar" doesn't name a sidebar. Inside an article, all words must be about boilerplate:
+    "related-posts" is, "related-work" is a part of the article.
+    """
+    for name in names.split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if not words or words[0] in ("has", "with", "no", "without") or _NO_TEXT_NAMES.isdisjoint(words):
+            continue
+        if not inside_article or all(w in _NO_TEXT_NAMES or w in _FILL_WORDS for w in words):
+            return True
+    return False
+
+
+def _hidden_by(tag: str, attributes: str, inside_article: bool) -> str | None:
+    """What tells that an element holds no article text: its ``tag``, or a ``name`` that may mislead."""
+    if tag in _NO_TEXT and tag != "form" or tag == "header" and not inside_article:
+        return "tag"
+    if tag in _CONTENT:
+        return None
+    found = {k.lower(): v.strip("\"'").lower() for k, v in _ATTRIBUTE.findall(attributes)} if attributes else {}
+    if "hidden" in found or found.get("aria-hidden") == "true":
+        return "tag"
+    named = _names_boilerplate(f"{found.get('class', '')} {found.get('id', '')}", inside_article)
+    return "name" if tag == "form" or found.get("role") in _NO_TEXT_ROLES or named else None
+
+
+def _show_main_part(page: Page) -> None:
+    """Undo what names and forms hide around the main part: a page builder may wrap all of a page.
+
+    The main part is the longest article, or else what holds the first heading and most of the text.
+    """
+    if not any(e.by_name for e in page.elements):
+        return
+    upto = [0]
+    for piece in page.pieces:
+        upto.append(upto[-1] + len(piece or ""))
+    parts = [e for e in page.elements if e.tag in ("article", "main")]
+    inner = max(parts, key=lambda e: upto[e.end] - upto[e.start], default=None)
+    least = 0 if inner else upto[-1] // 2
+    inner = inner or next((e for e in page.elements if e.tag == "h1"), None)
+    while inner:
+        if inner.by_name and upto[inner.end] - upto[inner.start] > least:
+            inner.hidden = False
+        inner = inner.parent
 
 
 def parse_page(source: str) -> Page:
@@ -130,10 +175,12 @@ def parse_page(source: str) -> Page:
             continue
         parent = stack[-1] if stack else None
         inside = any(e.tag in ("article", "main") for e in stack)
-        element = Element(tag, len(page.pieces), _is_hidden(tag, mark[3], inside), parent)
+        hidden_by = _hidden_by(tag, mark[3], inside)
+        element = Element(tag, len(page.pieces), hidden_by is not None, parent, hidden_by == "name")
         page.elements.append(element)
         stack.append(element)
     close(0)
+    _show_main_part(page)
     return page
 
 

@@ -147,6 +147,22 @@ def test_text_beside_an_article_stays():
     assert {source: page_text(source, set()) for source in cases} == cases
 
 
+def test_names_and_forms_around_an_article_hide_nothing():
+    article = "<article><h1>Title</h1><p>Body</article>"
+    cases = {
+        f'<div class="site has-sidebar">{article}<div class="sidebar">Other</div></div>': "Title\nBody",
+        f'<form id="page" method=post>{article}<form class=search>Find</form></form>': "Title\nBody",
+        f'<div class="social-page">{article}<section class=comments><article>Me too</article></section></div>': "Title\nBody",
+        '<article><section class="social-history">Lives</section><div class="share-buttons">Like</div>'
+        '<div id="related-work">Papers</div><ul class="related-posts"><li>More</ul></article>': "Lives\nPapers",
+        '<div class="menu-theme"><h1>Title</h1><p>A long body text</p><nav>x</nav></div><p>end': "Title\nA long body text\nend",
+        '<div class="cookie-notice">We use cookies</div><p>Text': "Text",
+        '<p class="x"">One</p><p title="a > b">Two</p><a href="y">three</a>': "One\nTwo\nthree",
+        '<p class="cut>One</p><p>Two</p>': "One\nTwo",
+    }
+    assert {source: page_text(source, set()) for source in cases} == cases
+
+
 def test_language_model_beats_word_counts(spark):
     rng = random.Random(6)
     rows = []

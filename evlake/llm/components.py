@@ -32,6 +32,15 @@ def _round(edges: DataFrame) -> DataFrame:
     )
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each edge (u, v) leads to a v that leads nowhere, and no u has a second edge."""
+    ends = edges.select(F.col("u").alias("node"), F.lit(1).alias("leads"), F.lit(0).alias("led")).union(
+        edges.select("v", F.lit(0), F.lit(1))
+    )
+    nodes = ends.groupBy("node").agg(F.sum("leads").alias("leads"), F.max("led").alias("led"))
+    return nodes.where("leads > 1 or leads = 1 and led = 1").isEmpty()
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach.
 
@@ -47,17 +56,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
     edges = edges.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col("u") != F.col("v")))
     edges = edges.distinct().checkpoint()
-    before = None
-    while True:
-        sums = edges.agg(
-            F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))
-        ).first()
-        if sums[0] == 0 or sums == before:
-            return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                edges.select("v", "v").distinct()
-            )
-        before = sums
+    while not _are_stars(edges):
         edges = _round(edges).checkpoint()
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        edges.select("v", "v").distinct()
+    )
 
 
 def kept_in_memory_and_disk(frame: DataFrame) -> DataFrame:

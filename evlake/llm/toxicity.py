@@ -8,6 +8,7 @@ with every example.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -179,18 +180,29 @@ class ToxicityModel:
 def fit(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_class: int = 3000,
     neighbours: int = 16,
-) -> ToxicityModel:
-    """Index up to ``rows_per_class`` labelled documents of each class.
+) -> bytes:
+    """Index up to ``rows_per_class`` labelled documents of each class; returns a pickled ``ToxicityModel``.
 
-    Held-out documents are not used. All terms of these examples are held in memory. Without
-    any labelled document there are no terms, and every score is the same low value.
+    Held-out documents are not used. One task holds the terms of these examples and fits the model;
+    only the finished index reaches Spark's driver, which passes it on as it is. Without any labelled
+    document there are no terms, and every score is the same low value.
     """
     sample, share = labelled_sample(docs, labels, label_col, rows_per_class)
     id_type = sample.schema["id"].dataType.simpleString()
     counted = sample.mapInArrow(
         _counted, f"id {id_type}, label int, terms array<bigint>, counts array<int>"
-    ).withColumn("place", F.xxhash64("id", "terms")).toArrow()
-    return fit_examples(counted, share, neighbours)
+    ).withColumn("place", F.xxhash64("id", "terms"))
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [batch for batch in batches if len(batch)]
+        if rows:
+            model = fit_examples(pa.Table.from_batches(rows), share, neighbours)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+
+    fitted = counted.repartition(1).mapInArrow(fit_all, "model binary").first()
+    if fitted:
+        return bytes(fitted["model"])
+    return pickle.dumps(fit_examples(counted.limit(0).toArrow(), share, neighbours))
 
 
 def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> ToxicityModel:
@@ -227,12 +239,13 @@ def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> Toxic
     return model
 
 
-def _score(model: ToxicityModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(fitted: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     evidence = pa.list_(pa.struct(
         [("example", pa.string()), ("label", pa.int32()), ("cosine", pa.float64())]
     ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = pickle.loads(fitted)
         index = model.index
         nothing = model.vote(np.zeros(0, dtype=np.int64), np.zeros(0))
         for batch in batches:
@@ -272,14 +285,14 @@ def score_toxicity(
     and cosine. Texts that share no term with any example, such as null and empty ones, all
     get the same low score. Only the text is looked at; other columns are ignored.
     """
-    model = fit(docs, labels)
+    fitted = fit(docs, labels)
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("node"),
         F.col(f"`{text_col}`").alias("text"),
     )
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
-        _score(model),
+        _score(fitted),
         f"id {id_type}, node bigint, text string, score double,"
         " evidence array<struct<example: string, label: int, cosine: double>>",
     )

@@ -11,15 +11,18 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlake.llm.joins import without_rows
 from evlake.llm.labelled import held_out, labelled_sample, logistic_fit
 from evlake.llm.words import Words, hash_ranges, read_words
+from evlake.session import arrow_uri, fresh_work_dir, qualified_uri
 
 #: Terms in the dense matrix; the number only changes the speed.
 DENSE_TERMS = 1024
@@ -180,12 +183,13 @@ class ToxicityModel:
 def fit(
     docs: DataFrame, labels: DataFrame, label_col: str = "toxic", rows_per_class: int = 3000,
     neighbours: int = 16,
-) -> bytes:
-    """Index up to ``rows_per_class`` labelled documents of each class; returns a pickled ``ToxicityModel``.
+) -> str:
+    """Index up to ``rows_per_class`` labelled documents of each class; returns the stored model's URI.
 
-    Held-out documents are not used. One task holds the terms of these examples and fits the model;
-    only the finished index reaches Spark's driver, which passes it on as it is. Without any labelled
-    document there are no terms, and every score is the same low value.
+    Held-out documents are not used. One task holds the terms of these examples and stores the
+    model in the shared work folder, from where :func:`stored_model` reads it; nothing of it passes
+    through Spark's driver. Without any labelled document there are no terms, and every score is the
+    same low value.
     """
     sample, share = labelled_sample(docs, labels, label_col, rows_per_class)
     id_type = sample.schema["id"].dataType.simpleString()
@@ -199,10 +203,22 @@ def fit(
             model = fit_examples(pa.Table.from_batches(rows), share, neighbours)
             yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
 
-    fitted = counted.repartition(1).mapInArrow(fit_all, "model binary").first()
-    if fitted:
-        return bytes(fitted["model"])
-    return pickle.dumps(fit_examples(counted.limit(0).toArrow(), share, neighbours))
+    spark = docs.sparkSession
+    path = fresh_work_dir(spark, "toxicity")
+    counted.repartition(1).mapInArrow(fit_all, "model binary").write.parquet(path)
+    return arrow_uri(qualified_uri(spark, path))
+
+
+@lru_cache(maxsize=1)
+def stored_model(uri: str) -> ToxicityModel:
+    """The model that :func:`fit` stored; a worker reads it once."""
+    filesystem, path = fs.FileSystem.from_uri(uri)
+    models = dataset.dataset(path, filesystem=filesystem, format="parquet", schema=pa.schema([("model", pa.binary())]))
+    stored = models.to_table().column("model")
+    if len(stored):
+        return pickle.loads(stored[0].as_py())
+    nothing = {"id": pa.int64(), "label": pa.int32(), "terms": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "place": pa.int64()}
+    return fit_examples(pa.schema(nothing.items()).empty_table(), 0.0)
 
 
 def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> ToxicityModel:
@@ -239,13 +255,13 @@ def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> Toxic
     return model
 
 
-def _score(fitted: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _score(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     evidence = pa.list_(pa.struct(
         [("example", pa.string()), ("label", pa.int32()), ("cosine", pa.float64())]
     ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = pickle.loads(fitted)
+        model = stored_model(uri)
         index = model.index
         nothing = model.vote(np.zeros(0, dtype=np.int64), np.zeros(0))
         for batch in batches:
@@ -285,14 +301,14 @@ def score_toxicity(
     and cosine. Texts that share no term with any example, such as null and empty ones, all
     get the same low score. Only the text is looked at; other columns are ignored.
     """
-    fitted = fit(docs, labels)
+    uri = fit(docs, labels)
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"), F.xxhash64(f"`{id_col}`", f"`{text_col}`").alias("node"),
         F.col(f"`{text_col}`").alias("text"),
     )
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
-        _score(fitted),
+        _score(uri),
         f"id {id_type}, node bigint, text string, score double,"
         " evidence array<struct<example: string, label: int, cosine: double>>",
     )

@@ -2,8 +2,8 @@
 
 Each task writes one archive of separately compressed records and returns an index row for
 each: archive, offset, length, URL and digest. Selected records are then read in order of
-archive and offset, neighbours in one go. A payload that an earlier page has is stored once;
-the later pages' records are revisits that refer to it.
+archive and offset, neighbours in one go, and checked against their digests. A payload that
+an earlier page has is stored once; the later pages' records are revisits that refer to it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,9 @@ from evlake.session import arrow_uri, checkpoint_dir, fresh_work_dir
 #: Records of one archive are read together if no more than GAP bytes lie between them.
 GAP_BYTES = 64_000
 MOST_READ_BYTES = 8_000_000
+#: Compressed bytes that one task reads; a small archive is shared by all cores all the same.
+TASK_BYTES = 64_000_000
+LEAST_TASK_BYTES = 500_000
 
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _INDEX = "archive string, offset bigint, length bigint, url string, digest string"
@@ -132,20 +135,44 @@ def write_archives(
     return joined.mapInArrow(_write(folder), _INDEX).checkpoint()
 
 
+def restore(record: bytes, url: str | None, digest: str) -> tuple:
+    """A compressed record as a row of ``read_archives``, after comparing it with its index entry.
+
+    The payload of a response must have the length that its header names and the digest that
+    header and index name. Of a damaged record only the index entry's URL is returned.
+    """
+    try:
+        fields, http, payload = parse_record(zlib.decompress(record, 31))
+        size, response = int(http.rpartition(b": ")[2]), fields["WARC-Type"] == "response"
+        whole = fields["WARC-Payload-Digest"] == f"sha1:{digest}"
+        if response:
+            whole = whole and len(payload) == size and sha1_base32(payload) == digest
+        key, first = (
+            fields.get(f, "").removeprefix("<urn:page:").removesuffix(">") or None
+            for f in ("WARC-Record-ID", "WARC-Refers-To")
+        )
+        found = (
+            key, fields["WARC-Target-URI"], size, digest, fields["WARC-Type"], first,
+            payload.decode() if response else None, True,
+        )
+    except (zlib.error, ValueError, KeyError):
+        whole = False
+    return found if whole else (None, url, *[None] * 5, False)
+
+
 def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def ranges(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, list[tuple[int, int]]]]:
+    def ranges(batch: pa.RecordBatch) -> Iterator[tuple[str, int, int, list[dict]]]:
         """Neighbouring records of an archive as one range each."""
         path, start, stop, parts = None, 0, 0, []
-        for archive, offset, length in zip(
-            *(batch.column(c).to_pylist() for c in ("archive", "offset", "length")), strict=True
-        ):
-            near = archive == path and 0 <= offset - stop <= GAP_BYTES
-            if not near or offset + length - start > MOST_READ_BYTES:
+        for row in batch.to_pylist():
+            offset, end = row["offset"], row["offset"] + row["length"]
+            near = row["archive"] == path and 0 <= offset - stop <= GAP_BYTES
+            if not near or end - start > MOST_READ_BYTES:
                 if parts:
                     yield path, start, stop, parts
-                path, start, parts = archive, offset, []
-            parts.append((offset, length))
-            stop = offset + length
+                path, start, parts = row["archive"], offset, []
+            parts.append(row)
+            stop = end
         if parts:
             yield path, start, stop, parts
 
@@ -155,24 +182,14 @@ def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
             for path, start, stop, parts in ranges(batch):
                 with system.open_input_file(path) as archive:
                     data = archive.read_at(stop - start, start)
-                rows = []
-                for offset, length in parts:
-                    fields, http, payload = parse_record(
-                        zlib.decompress(data[offset - start : offset - start + length], 31)
-                    )
-                    key, first = (
-                        fields.get(f, "").removeprefix("<urn:page:").removesuffix(">") or None
-                        for f in ("WARC-Record-ID", "WARC-Refers-To")
-                    )
-                    rows.append((
-                        key, fields["WARC-Target-URI"], int(http.rpartition(b": ")[2]),
-                        fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"],
-                        first, payload.decode() if fields["WARC-Type"] == "response" else None,
-                    ))
-                kinds = [pa.string(), pa.string(), pa.int64(), *[pa.string()] * 4]
+                rows = [
+                    restore(data[p["offset"] - start : p["offset"] - start + p["length"]], p["url"], p["digest"])
+                    for p in parts
+                ]
+                kinds = [pa.string(), pa.string(), pa.int64(), *[pa.string()] * 4, pa.bool_()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)],
-                    names=["key", "url", "bytes", "digest", "type", "first", "html"],
+                    names=["key", "url", "bytes", "digest", "type", "first", "html", "intact"],
                 )
 
     return read
@@ -181,19 +198,24 @@ def _read(folder: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 def read_archives(index: DataFrame, folder: str, id_type: str = "bigint") -> DataFrame:
     """The records that the index rows point to, read by coalesced byte ranges.
 
-    Filter the index to read only some records. Returns ``page_id``, ``url``,
-    ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to`` and ``html``, which is
-    null for revisits.
+    Filter the index to read only some records; the work is split by their stored bytes. Returns
+    ``page_id``, ``url``, ``payload_bytes``, ``payload_digest``, ``record_type``, ``refers_to``,
+    ``html``, which is null for revisits, and ``intact``. A damaged record still gives a row:
+    there ``intact`` is false and all but ``url`` is null.
     """
-    ordered = index.repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
-    found = ordered.select("archive", "offset", "length").mapInArrow(
+    stored = index.agg(F.sum("length")).first()[0] or 0
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    tasks = 1 + max(stored // TASK_BYTES, min(stored // LEAST_TASK_BYTES, cores - 1))
+    ordered = index.repartitionByRange(tasks, "archive", "offset").sortWithinPartitions("archive", "offset")
+    found = ordered.select("archive", "offset", "length", "url", "digest").mapInArrow(
         _read(folder),
-        "key string, url string, bytes bigint, digest string, type string, first string, html string",
+        "key string, url string, bytes bigint, digest string, type string, first string,"
+        " html string, intact boolean",
     )
     return found.select(
         F.col("key").cast(id_type).alias("page_id"), "url", F.col("bytes").alias("payload_bytes"),
         F.col("digest").alias("payload_digest"), F.col("type").alias("record_type"),
-        F.col("first").cast(id_type).alias("refers_to"), "html",
+        F.col("first").cast(id_type).alias("refers_to"), "html", "intact",
     )
 
 
@@ -202,5 +224,5 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = fresh_work_dir(spark, "warc")
     index = write_archives(spark.read.parquet(f"{tables_dir}/pages.parquet"), folder)
     return read_archives(index, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "intact"
     )

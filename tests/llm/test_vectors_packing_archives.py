@@ -1,5 +1,6 @@
 """Vector links, packing, leaks, archives, page texts and language-model scores."""
 
+import gzip
 import itertools
 import math
 import random
@@ -11,12 +12,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from evlake.llm import web_archive
 from evlake.llm.decontamination import find_leaks, without_leaks
 from evlake.llm.embedding_duplicates import linked_vectors
 from evlake.llm.mixing_model import score_texts
 from evlake.llm.packing import best_bucket_lengths, pack_batches
 from evlake.llm.page_text import extract_texts, page_text
-from evlake.llm.web_archive import read_archives, write_archives
+from evlake.llm.web_archive import read_archives, warc_record, write_archives
 
 
 @pytest.mark.parametrize("block", [8192, 40])
@@ -123,6 +125,26 @@ def test_archives_round_trip(spark, workdir):
     assert write_archives(pages.limit(0), workdir).count() == 0
 
 
+def test_damaged_records_are_noticed_and_tasks_share_the_reading(spark, workdir, monkeypatch):
+    rng = random.Random(4)
+    rows = [(k, f"http://a/{k}", "%x" % rng.getrandbits(4000)) for k in range(200)]
+    index = write_archives(spark.createDataFrame(rows, "page_id bigint, url string, html string").coalesce(1), workdir)
+    entries = {r["url"]: r for r in index.collect()}
+    spoilt, swapped = entries["http://a/7"], entries["http://a/8"]
+    with open(spoilt["archive"], "r+b") as archive:  # Deliberately corrupted for the test.
+        archive.seek(spoilt["offset"] + spoilt["length"] // 2)
+        archive.write(b"????")
+        other = warc_record("8", "http://a/8", b"x" * 9, swapped["digest"], None)
+        packed = gzip.compress(other)
+        archive.seek(swapped["offset"])
+        archive.write(packed + b"\0" * (swapped["length"] - len(packed)))
+    monkeypatch.setattr(web_archive, "LEAST_TASK_BYTES", 20_000)
+    found = read_archives(index, workdir).withColumn("task", F.spark_partition_id()).collect()
+    assert {r["url"] for r in found if not r["intact"]} == {"http://a/7", "http://a/8"}
+    assert {(r["page_id"], r["html"]) for r in found if r["intact"]} == {(k, h) for k, _, h in rows if k not in (7, 8)}
+    assert len({r["task"] for r in found}) > 3
+
+
 def test_site_templates_and_boilerplate_go(spark):
     page = (
         "<html><head><title>t</title></head><body><nav>menu</nav><div>Sign up today!</div><article><h1>Title {0}</h1>"

@@ -1,9 +1,10 @@
 """Toxicity by the nearest labelled examples, with TF-IDF cosines over all their terms.
 
 Each term also has a weight that grows with its surplus in toxic examples, so that telling
-words count most, while rare words and copies of an example still match. The most frequent
-terms lie in a dense matrix and the others in an inverted index; together they give the cosine
-with every example.
+words count most, while rare words and copies of an example still match. An inverted index
+finds the nearest examples exactly. Its long posting lists are stored by blocks of examples
+with each term's highest weight in the block; a block whose highest weights can't lift any
+example among the nearest is skipped.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from evlake.llm.labelled import held_out, labelled_sample, logistic_fit
 from evlake.llm.words import Words, hash_ranges, read_words
 from evlake.session import arrow_uri, fresh_work_dir, qualified_uri
 
-#: Terms in the dense matrix; the number only changes the speed.
-DENSE_TERMS = 1024
+#: Terms whose postings are stored by blocks, and examples in a block; they only change the speed.
+BLOCK_TERMS = 1024
+BLOCK_EXAMPLES = 64
 #: Weight of terms that toxic examples hold no more often than others.
 LEAST_WEIGHT = 0.02
 #: Texts that are compared with the examples at once.
@@ -80,17 +82,19 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples by their terms: frequent terms as a matrix, the others as postings."""
+    """Inverted index of labelled examples: frequent terms by blocks of examples, others as lists."""
 
     terms: np.ndarray
     idf: np.ndarray
     ids: list
     labels: np.ndarray
-    dense: np.ndarray  # frequent term x example
-    row: np.ndarray  # of each term in ``dense``, or -1
-    start: np.ndarray  # postings of term t: start[t] .. start[t + 1]
+    blocks: list[np.ndarray]  # of each block: frequent term x example
+    highest: np.ndarray  # frequent term x block: its highest weight there
+    row: np.ndarray  # of each term in the blocks, or -1
+    start: np.ndarray  # postings of any other term t: start[t] .. start[t + 1]
     example: np.ndarray
     weight: np.ndarray
+    skipped: int = 0  # blocks that searches did not have to look at
 
     @classmethod
     def build(cls, terms: np.ndarray, idf: np.ndarray, rows: list) -> ExampleIndex:
@@ -98,18 +102,23 @@ class ExampleIndex:
         example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) for r in rows])
         term = np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, dtype=np.int64)
         weight = np.concatenate([[], *(unit(idf, r[2], r[3]) for r in rows)]).astype(np.float32)
-        often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:DENSE_TERMS]
+        often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:BLOCK_TERMS]
         row = np.full(len(terms), -1)
         row[often] = np.arange(len(often))
-        dense = np.zeros((len(often), len(rows)), dtype=np.float32)
+        frequent = np.zeros((len(often), len(rows)), dtype=np.float32)
         inside = row[term] >= 0
-        dense[row[term[inside]], example[inside]] = weight[inside]
+        frequent[row[term[inside]], example[inside]] = weight[inside]
+        blocks = [
+            np.ascontiguousarray(frequent[:, lo : lo + BLOCK_EXAMPLES])
+            for lo in range(0, len(rows), BLOCK_EXAMPLES)
+        ]
+        highest = np.stack([b.max(axis=1) for b in blocks], axis=1) if len(often) else frequent
         term, example, weight = term[~inside], example[~inside], weight[~inside]
         order = np.argsort(term, kind="stable")
         return cls(
             terms, idf, [r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float64),
-            dense, row, np.searchsorted(term[order], np.arange(len(terms) + 1)), example[order],
-            weight[order],
+            blocks, highest, row, np.searchsorted(term[order], np.arange(len(terms) + 1)),
+            example[order], weight[order],
         )
 
     def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,25 +130,50 @@ class ExampleIndex:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """``nearest`` for many (terms, counts); query i leaves out example ``leave_out`` + i."""
         for lo in range(0, len(queries), QUERY_ROWS):
-            part = [(t, unit(self.idf, t, c)) for t, c in queries[lo : lo + QUERY_ROWS]]
-            frequent = np.zeros((len(part), len(self.dense)), dtype=np.float32)
-            for i, (term, query) in enumerate(part):
-                row = self.row[term]
-                frequent[i, row[row >= 0]] = query[row >= 0]
-            for i, cosines in enumerate(frequent @ self.dense):
-                term, query = part[i]
-                sizes = self.start[term + 1] - self.start[term]
-                at = np.arange(sizes.sum()) + np.repeat(self.start[term] - np.cumsum(sizes) + sizes, sizes)
-                cosines = cosines + np.bincount(
-                    self.example[at], np.repeat(query, sizes) * self.weight[at], len(self.ids)
-                )
-                if leave_out is not None:
-                    cosines[leave_out + lo + i] = 0
+            left_out = None if leave_out is None else leave_out + lo
+            for cosines in self._cosines(queries[lo : lo + QUERY_ROWS], k, left_out):
                 least = np.partition(cosines, -k)[-k] - 1e-6 if len(cosines) > k else 0
                 best = np.flatnonzero((cosines > 0) & (cosines >= least))
                 best = best[np.lexsort((best, -np.round(cosines[best], 6)))[:k]]
                 yield best, cosines[best]
 
+    def _cosines(self, queries: list, k: int, leave_out: int | None) -> np.ndarray:
+        """Query x example: the cosine, or 0 in blocks without any of the query's k nearest."""
+        frequent = np.zeros((len(queries), len(self.highest)), dtype=np.float32)
+        found = np.zeros((len(queries), len(self.ids)))
+        for i, (term, count) in enumerate(queries):
+            query, row = unit(self.idf, term, count), self.row[term]
+            frequent[i, row[row >= 0]] = query[row >= 0]
+            sizes = self.start[term + 1] - self.start[term]
+            at = np.arange(sizes.sum()) + np.repeat(self.start[term] - np.cumsum(sizes) + sizes, sizes)
+            found[i] = np.bincount(
+                self.example[at], np.repeat(query, sizes) * self.weight[at], len(self.ids)
+            )
+        own = np.arange(len(queries))
+        if leave_out is not None:
+            found[own, leave_out + own] = -2  # below any sum of weights
+        first = np.arange(0, len(self.ids), BLOCK_EXAMPLES)
+        most = frequent @ self.highest + np.maximum.reduceat(found, first, axis=1)
+        # The k-th best cosine in the most promising blocks is a lower limit for the nearest.
+        seen = np.zeros(most.shape, dtype=bool)
+        ahead = -(-(k + 1) // BLOCK_EXAMPLES)
+        seen[own[:, None], np.argsort(-most, axis=1)[:, :ahead]] = True
+        cosines = np.zeros(found.shape)
+        self._look(seen, frequent, found, cosines)
+        limit = np.partition(cosines, -k, axis=1)[:, -k] if len(self.ids) > k else np.zeros(len(own))
+        near = ~seen & (most > 0) & (most >= limit[:, None] - 1e-5)
+        self._look(near, frequent, found, cosines)
+        self.skipped += int((~seen & ~near).sum())
+        return cosines
+
+    def _look(self, wanted: np.ndarray, frequent: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> None:
+        """Fill in the cosines of the wanted blocks (query x block)."""
+        for b, block in enumerate(self.blocks):
+            rows = np.flatnonzero(wanted[:, b])
+            if len(rows):
+                part = slice(b * BLOCK_EXAMPLES, b * BLOCK_EXAMPLES + block.shape[1])
+                cosines[rows, part] = np.maximum(frequent[rows] @ block + found[rows, part], 0)
+
 
 def unit(idf: np.ndarray, term: np.ndarray, count: np.ndarray) -> np.ndarray:
     weight = (1 + np.log(count)) * idf[term]
@@ -241,6 +275,8 @@ def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> Toxic
             part = slice(ends[i] - lengths[i], ends[i])
             rows.append((key, label[i], at[part], count[part]))
             background[label[i]] -= 1
+    # Examples with the same telling word share blocks, so that other blocks can be skipped.
+    rows.sort(key=lambda r: int(r[2][np.argmax(unit(idf, r[2], r[3]))]))
     weight = np.array([1 - share, share]) / np.maximum(size, 1) * max(size.sum(), 1)
     model = ToxicityModel(ExampleIndex.build(terms, idf, rows), share, weight, neighbours)
     votes = [

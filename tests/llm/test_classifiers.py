@@ -88,3 +88,24 @@ def test_nearest_examples_equal_all_cosines():
         query[term] = unit(idf, term, count)
         _, cosines = index.nearest(term, count, 10)
         assert np.allclose(cosines, np.sort(dense @ query)[::-1][:10])
+
+
+def test_blocks_without_near_examples_are_skipped(monkeypatch):
+    monkeypatch.setattr("evlake.llm.toxicity.BLOCK_TERMS", 60)
+    rng = np.random.default_rng(2)
+    idf = rng.uniform(1, 5, 400)
+    topics = [rng.choice(400, 12, replace=False) for _ in range(20)]
+    rows = []
+    for k in range(2000):  # 100 examples of each topic, one after the other
+        term = np.unique(np.append(rng.choice(topics[k // 100], 6), rng.choice(400, 1)))
+        rows.append((k, 0, term, rng.integers(1, 4, len(term))))
+    index = ExampleIndex.build(np.arange(400, dtype=np.uint64), idf, rows)
+    dense = np.zeros((2000, 400))
+    for k, _, term, count in rows:
+        dense[k, term] = unit(idf, term, count)
+    cosines = dense @ dense.T
+    np.fill_diagonal(cosines, 0)
+    for k, (best, near) in enumerate(index.nearest_of([r[2:] for r in rows], 10, leave_out=0)):
+        assert k not in best
+        assert np.allclose(near, np.sort(cosines[k])[::-1][:10], atol=1e-6)
+    assert index.skipped > 0.5 * len(rows) * len(index.blocks)

@@ -6,7 +6,7 @@ read again as the next stage's documents. All stages but the last return whole d
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evlake.llm import decontamination, packing, repeated_passages, similar_sets, toxicity
@@ -24,12 +24,22 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def repeated_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut out sequences of 35 words that occur more than once, and count characters anew."""
-    cut = repeated_passages.remove_repeats(docs)
-    changed = F.col("n_removed") > 0
-    return cut.withColumn(
-        "n_chars", F.when(changed, F.length("text").cast("bigint")).otherwise(F.col("n_chars"))
-    ).select(*docs.columns)
+    """Cut out sequences of 35 words that occur more than once.
+
+    A column ``n_chars`` is counted anew where a text changed; all others stay as they are.
+    """
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    cut = repeated_passages.remove_repeats(docs.select("doc_id", "text", others.alias("others")))
+
+    def column(name: str) -> Column:
+        if name == "text":
+            return F.col("text")
+        value = F.col("others").getField(name)
+        if name == "n_chars":
+            value = F.when(F.col("n_removed") > 0, F.length("text").cast("bigint")).otherwise(value)
+        return value.alias(name)
+
+    return cut.select(*map(column, docs.columns))
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

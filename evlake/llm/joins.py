@@ -18,7 +18,10 @@ def without_rows(
     docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` without the rows whose hash of id and text is in ``dropped.node``."""
-    nodes = dropped.select(F.col("node").alias("_dropped")).distinct().checkpoint()
+    name = "_dropped"
+    while name in (c.lower() for c in docs.columns):
+        name += "_"
+    nodes = dropped.select(F.col("node").alias(name)).distinct().checkpoint()
     node = F.xxhash64(f"`{id_col}`", f"`{text_col}`")
-    kept = docs.join(small_or_shuffled(nodes), node == F.col("_dropped"), "left_anti")
+    kept = docs.join(small_or_shuffled(nodes), node == F.col(name), "left_anti")
     return kept.select(*[f"`{c}`" for c in docs.columns])

@@ -141,6 +141,25 @@ def test_parquet_append_overwrite_and_partition_text(spark, workdir):
     assert sinks.read_parquet_as(spark, path, RAW_REGISTRATION_SCHEMA).exceptAll(df).count() == 0
 
 
+def test_table_with_a_folder_for_each_value(spark, workdir):
+    """Tasks put the files in place and list them, and Spark's own reader finds the same rows."""
+    times = ["1700000000", "a/b=c%", None, "", "é [1]", "7"]
+    rows = [(i, times[i % 6], None if i % 7 == 0 else f"v{i}") for i in range(3000)]
+    df = spark.createDataFrame([*rows, *[(i, "7", "hot") for i in range(30_000)]], "n int, created string, value string")
+    path = os.path.join(workdir, "folders")
+    sinks.write_parquet(df.limit(10), path, "overwrite", ["created"], layout="hash")
+    sinks.write_parquet(df, path, "overwrite", ["created"], layout="hash")
+    assert spark.read.parquet(f"{path}/{sinks.FILE_LIST}").count() == 6
+    assert os.path.isfile(f"{path}/_SUCCESS") and os.path.isdir(f"{path}/created=a%2Fb%3Dc%25")
+    back = sinks.read_parquet_as(spark, path, df.schema, ["created"])
+    assert back.columns == df.columns and back.count() == df.count()
+    assert back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()
+    plain = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    assert plain.exceptAll(df.replace("", sinks.EMPTY_TEXT, ["created"])).isEmpty() and plain.count() == df.count()
+    sinks.write_parquet(df.limit(0), path, "overwrite", ["created"], layout="hash")
+    assert sinks.read_parquet_as(spark, path, df.schema, ["created"]).isEmpty()
+
+
 def test_external_table_prunes_partitions(spark, workdir):
     rows = [tuple(f"{f}-{i}" if f != "model_year" else y for f in RECORD_FIELDS) for i, y in enumerate(["2020", "2021", "2021"])]
     df = spark.createDataFrame(rows, RAW_REGISTRATION_SCHEMA)

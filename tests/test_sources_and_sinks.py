@@ -87,6 +87,8 @@ def test_lake_job_binds_rejects_and_writes_star(spark, raw_root, workdir):
     assert ("unreadable file", None) in reasons
     assert set(os.listdir(out)) >= {"data.parquet", "dim_model", "ev_registration", "dim_city"}
     assert any(p.startswith("created_at=") for p in os.listdir(os.path.join(out, "ev_registration")))
+    files = spark.read.parquet(f"{paths['ev_registration']}/{sinks.FILE_LIST}")
+    assert files.count() == curated.select("created_at").distinct().count()
 
 
 def test_variant_reader_and_warehouse_job(spark, raw_root, workdir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from evlake.schemas import RAW_REGISTRATION_SCHEMA, RECORD_FIELDS, TYPED_REGISTRATION_SCHEMA
 from evlake.sources import catalog, exports, landing, sinks
 from evlake.plans import ingest
+from evlake.streaming import loads
 
 HEADER = [{"name": f if i != 8 else "VIN (1-10)", "fieldName": f, "dataTypeName": "text", "position": i} for i, f in enumerate(RECORD_FIELDS)]
 
@@ -143,6 +144,19 @@ def test_parquet_append_overwrite_and_partition_text(spark, workdir):
     assert sinks.read_parquet_as(spark, path, RAW_REGISTRATION_SCHEMA).exceptAll(df).count() == 0
 
 
+def test_stream_looks_for_empty_files_once(spark, workdir, monkeypatch):
+    looked = []
+    monkeypatch.setattr(loads, "empty_files", lambda *a: looked.append(a) or exports.empty_files(*a))
+    raw = os.path.join(workdir, "arriving")
+    for i in range(4):
+        _write(raw, f"{i}.json", json.dumps(_doc([_record(i)])) if i else "")
+    target, rejects = f"{workdir}/target", f"{workdir}/rejects"
+    loads.ingest_export_stream(spark, raw, target, rejects, f"{workdir}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    assert spark.read.parquet(target).select("load_batch").distinct().count() == 3
+    assert [r["path"] for r in spark.read.parquet(rejects).collect()] == ["0.json"]
+    assert len(looked) == 1
+
+
 def test_table_with_a_folder_for_each_value(spark, workdir):
     """Tasks put the files in place and list them, and Spark's own reader finds the same rows."""
     times = ["1700000000", "a/b=c%", None, "", "é [1]", "7"]

@@ -113,6 +113,18 @@ def _dimensions(spark: SparkSession, tables_dir: str, wanted: list[str]) -> tupl
     return regs, dims
 
 
+def _stored_dimensions(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The registrations and all dimensions, stored in a fresh folder.
+
+    The planner knows the size of stored dimensions and broadcasts the small ones. It would
+    otherwise shuffle the registrations by columns such as the state, where one value may hold
+    nearly all rows.
+    """
+    regs = typed_registrations(spark, tables_dir)
+    store = normalized.stored_under(fresh_work_dir(spark, "dimensions"), spark)
+    return regs, normalized.build_dimensions(regs, load(spark, tables_dir, "state_names"), store)
+
+
 def norm_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """State dimension."""
     return _dimensions(spark, tables_dir, ["dim_state"])[1]["dim_state"]
@@ -155,7 +167,7 @@ def norm_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def norm_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Registration fact keyed by all eight dimensions."""
-    regs, dims = _dimensions(spark, tables_dir, [d.name for d in normalized.DIMENSIONS])
+    regs, dims = _stored_dimensions(spark, tables_dir)
     return write_with_rejects(*normalized.build_fact(regs, dims), fresh_work_dir(spark, "fact"))
 
 

@@ -317,7 +317,9 @@ def key_findings(fact: DataFrame, dims: Dims) -> DataFrame:
     return out.unionByName(fk.select(F.lit("foreign_key").alias("check"), "subject", "violations"))
 
 
-def _writer(root: str, spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
+def stored_under(root: str, spark: SparkSession) -> Callable[[str, DataFrame], DataFrame]:
+    """Writes a table under ``root`` and returns it read back, so that the planner knows its size."""
+
     def materialize(name: str, frame: DataFrame) -> DataFrame:
         path = f"{root.rstrip('/')}/{name}"
         write_parquet(frame, path, mode="overwrite")
@@ -338,7 +340,7 @@ def normalized_model_job(
     ``ev_registration``, ``ev_registration_rejects`` and ``key_findings``.
     """
     spark = regs.sparkSession
-    materialize = _writer(out_root, spark)
+    materialize = stored_under(out_root, spark)
     dims = build_dimensions(regs, names, materialize=materialize)
     fact, rejects = build_fact(regs, dims)
     stored = dict(dims)

@@ -44,6 +44,12 @@ def test_checked_ingest_counts_and_stores(spark, workdir):
     assert spark.read.parquet(f"{workdir}/out/data.parquet").count() == 3
 
 
+def test_fact_never_shuffles_registrations_by_a_dimension(spark, sf001):
+    """One state may hold nearly all registrations, so small dimensions are broadcast."""
+    plan = jobs.model_sales_normalized(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 8 and "SortMergeJoin" not in plan
+
+
 def test_star_fact_by_month_reads_back(spark, sf001, workdir):
     typed = jobs.typed_registrations(spark, sf001)
     path = star.write_star_table(typed, "ev_registration", workdir, {"ev_registration": star.CREATED_MONTH})

@@ -3,6 +3,7 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,13 @@ def test_parquet_append_overwrite_and_partition_text(spark, workdir):
     assert sinks.read_parquet_as(spark, path, RAW_REGISTRATION_SCHEMA).exceptAll(df).count() == 0
 
 
+def test_files_are_written_from_arrow_memory(workdir):
+    batch = pa.RecordBatch.from_pydict({"path": ["a/é.json", "b.json"], "content": ["{é}", ""]})
+    assert [b.to_pylist() for b in sinks._file_writer(workdir)(iter([batch]))] == [[{"files": 2, "bytes": 4}]]
+    with open(f"{workdir}/a/é.json", encoding="utf-8") as file:
+        assert file.read() == "{é}" and os.path.getsize(f"{workdir}/b.json") == 0
+
+
 def test_stream_looks_for_empty_files_once(spark, workdir, monkeypatch):
     looked = []
     monkeypatch.setattr(loads, "empty_files", lambda *a: looked.append(a) or exports.empty_files(*a))

@@ -165,6 +165,17 @@ def test_stream_looks_for_empty_files_once(spark, workdir, monkeypatch):
     assert len(looked) == 1
 
 
+def test_very_many_small_values_are_written_by_all_cores(spark):
+    """Rows of few bytes are not merged into one task: each of their values costs a file."""
+    setting = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    spark.conf.set(setting, "false")
+    try:
+        laid_out = sinks.partition_for_write(spark.range(1000), ["id"], "hash")
+        assert laid_out.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_table_with_a_folder_for_each_value(spark, workdir):
     """Tasks put the files in place and list them, and Spark's own reader finds the same rows."""
     times = ["1700000000", "a/b=c%", None, "", "é [1]", "7"]

@@ -229,21 +229,26 @@ def remove_repeats(
     node = F.xxhash64(f"`{id_col}`", f"`{text_col}`")
     texts = docs.select(node.alias("node"), F.col(f"`{text_col}`").alias("text"))
     sent = texts.mapInArrow(_minimisers(size), "minimiser bigint, node bigint, times bigint")
-    repeated = sent.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1").select("minimiser")
+    repeated = sent.groupBy("minimiser").agg(F.sum("times").alias("n")).where("n > 1").checkpoint()
     wanted = sent.join(repeated, "minimiser", "left_semi").groupBy("node").agg(
         F.collect_set("minimiser").alias("minimisers")
     ).checkpoint()
-    candidates = texts.join(wanted, "node")
+    # A minimiser has at most as many strings as places; at most one is hot for every HOT_STRINGS places.
+    hot = small_or_shuffled(repeated.where(F.col("n") > HOT_STRINGS).select("minimiser").checkpoint())
+    total = repeated.agg(F.sum("n")).first()[0] or 0
+    buckets = max(1, -(-total // BUCKET_STRINGS), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_words", "n_removed")]
+    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
+    rows = docs.select(node.alias("node"), F.col(f"`{text_col}`").alias("text"), row.alias("row"))
+    # Strings and places are found in the whole rows that are cut afterwards, and nothing is stored in
+    # between, so that the texts are shuffled once for all three.
+    candidates = rows.join(wanted, "node")
     strings = candidates.mapInArrow(
         _strings(size, True), "minimiser bigint, string bigint, packed string"
     ).groupBy("minimiser", "string").agg(
         F.count(F.lit(1)).alias("times"), F.first("packed").alias("packed")
-    ).checkpoint()
-    counts = strings.groupBy("minimiser").count()
-    # At most one hot minimiser for every HOT_STRINGS strings.
-    hot = small_or_shuffled(counts.where(F.col("count") > HOT_STRINGS).select("minimiser").checkpoint())
-    buckets = max(1, -(-strings.count() // BUCKET_STRINGS), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    )
     counter = _count_bucket(size)
     result = "minimiser bigint, string bigint, offsets array<int>"
     found = strings.join(hot, "minimiser", "left_anti").groupBy(
@@ -266,9 +271,6 @@ def remove_repeats(
         "node", F.transform("offsets", lambda o: o + F.col("first")).alias("marks")
     ).groupBy("node").agg(F.array_distinct(F.flatten(F.collect_list("marks"))).alias("marks"))
 
-    others = [c for c in docs.columns if c.lower() not in (text_col.lower(), "n_words", "n_removed")]
-    row = F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(others)])
-    rows = docs.select(node.alias("node"), F.col(f"`{text_col}`").alias("text"), row.alias("row"))
     cleaned = rows.join(marks, "node", "left").select("row", "text", "marks")
     kind = cleaned.schema["row"].dataType.simpleString()
     done = cleaned.mapInArrow(

@@ -51,6 +51,21 @@ def test_equals_brute_force(spark):
     check(spark, made_texts())
 
 
+def test_whole_texts_are_shuffled_once_for_places_and_cutting(spark, workdir):
+    rows = [(k, t, "more") for k, t in enumerate(made_texts())]
+    spark.createDataFrame(rows, "doc_id bigint, text string, note string").write.parquet(f"{workdir}/docs")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        found = remove_repeats(spark.read.parquet(f"{workdir}/docs"))
+        found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    finally:
+        spark.conf.set(setting, before)
+    assert plan.count("FileScan parquet") == 1
+
+
 def test_repeats_inside_one_document(spark):
     """Texts made up for the test: no other document shares their words."""
     alone = [" ".join([f"only{n}"] * n) for n in (34, 35, 36, 60, 99, 150)]

@@ -6,10 +6,9 @@ share of its class completes the probability. Several predictors, each with a ta
 a hashed context, estimate every bit; gated weights mix them in the logistic domain, and a
 last map corrects the result.
 
-Word counts, predictor tables and the last map come from all training texts. Only the mixing
-weights, four for each kind of decision, are fitted on a sample of tokens. In training, each
-text's own words are taken out of the counts, and its decisions are predicted from the other
-half of the texts.
+Word counts, predictor tables, mixing weights and the last map come from all tokens of all training
+texts. In training, each text's own words are taken out of the counts, and its decisions are
+predicted from the other half of the texts.
 """
 
 from __future__ import annotations
@@ -27,14 +26,16 @@ from evlake.session import checkpoint_dir
 
 #: Stands for the end of a text among the word hashes.
 END = np.uint64(0x454E44)
-#: Tokens, of all training texts, that the mixing weights are fitted on; each is a few short rows.
-SAMPLE_TOKENS = 100_000
+#: Newton steps that fit the mixing weights; each reads all training texts.
+WEIGHT_STEPS = 2
 BLOCK_BYTES = 8_000_000
 _END_CLASS, _MOST_COMMON, _REPEAT, _NODES = 31, 29, 32, 33
 #: Sizes of the predictors' tables, which lie one after the other.
 _SIZES = (32 * 8, 32 * 32, 4096, 32 * 8)
 _SLOTS = sum(_SIZES)
 _BINS = 24
+#: Pairs of predictors whose products the curvature of the loss is summed from.
+_PAIRS = np.triu_indices(len(_SIZES))
 _CODE_BYTES = 3
 
 
@@ -145,17 +146,15 @@ def predictor_table(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _logit((ones + 2 * usual) / (zeros + ones + 2))
 
 
-def mixing_weights(inputs: np.ndarray, node: np.ndarray, bit: np.ndarray) -> np.ndarray:
-    """Weights of the predictors by node, learned online from their logits and the outcomes."""
-    weights = np.full((_NODES, len(_SIZES)), 0.4)
-    for rate in (0.02, 0.01, 0.005):
-        for lo in range(0, len(node), 4096):
-            n, x = node[lo : lo + 4096], inputs[:, lo : lo + 4096]
-            error = bit[lo : lo + 4096] - _squash((x * weights[n].T).sum(axis=0))
-            size = np.maximum(np.bincount(n, minlength=_NODES), 1)
-            for i in range(len(_SIZES)):
-                weights[:, i] += rate * np.bincount(n, error * x[i], _NODES) / np.sqrt(size)
-    return weights
+def better_weights(weights: np.ndarray, slopes: np.ndarray, curves: np.ndarray) -> np.ndarray:
+    """One Newton step for the weights of each node, from sums over all decisions.
+
+    Nodes with few decisions stay close to where they were.
+    """
+    matrix = np.zeros((len(weights), len(_SIZES), len(_SIZES)))
+    matrix[:, _PAIRS[0], _PAIRS[1]] = matrix[:, _PAIRS[1], _PAIRS[0]] = curves.T
+    step = np.linalg.solve(matrix + np.eye(len(_SIZES)), slopes.T[:, :, None])[:, :, 0]
+    return weights - np.clip(step, -0.5, 0.5)
 
 
 @dataclass
@@ -277,8 +276,8 @@ def _read_codes(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarra
         row = stop
 
 
-def _training_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Decisions, np.ndarray]]:
-    """Decisions of training texts, with a fixed random number for each token.
+def _training_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[Decisions]:
+    """Decisions of training texts.
 
     The texts fall into two halves, and contexts of the second lie behind those of the first.
     """
@@ -288,8 +287,7 @@ def _training_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Dec
             found = Decisions.of(codes, first, training=True)
             node = np.repeat(nodes[rows], np.diff(first))
             found.contexts += _SLOTS * (node & np.uint64(1)).astype(np.int64)
-            place = np.arange(len(codes)) - np.repeat(first[:-1], np.diff(first))
-            yield found, mix(node + place.astype(np.uint64))
+            yield found
 
 
 def _outcomes(counts: np.ndarray) -> pa.RecordBatch:
@@ -303,7 +301,7 @@ def _outcomes(counts: np.ndarray) -> pa.RecordBatch:
 def _context_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Outcomes by context and node: one table of fixed size for each task."""
     seen = np.zeros(2 * 2 * _SLOTS * _NODES, dtype=np.int64)
-    for found, _ in _training_decisions(batches):
+    for found in _training_decisions(batches):
         for at, node, bit in found.bits():
             slot = (found.contexts[:, at] + 2 * _SLOTS * bit) * _NODES + node
             seen += np.bincount(slot.ravel(), minlength=len(seen))
@@ -315,7 +313,7 @@ def _mixed_outcomes(model: MixingModel) -> Callable[[Iterator[pa.RecordBatch]],
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(2 * _NODES * _BINS, dtype=np.int64)
-        for found, _ in _training_decisions(batches):
+        for found in _training_decisions(batches):
             for at, node, bit in found.bits():
                 place = np.rint((model.mixed(found, at, node) + 8) * ((_BINS - 1) / 16))
                 slot = (bit * _NODES + node) * _BINS + np.clip(place, 0, _BINS - 1).astype(np.int64)
@@ -325,24 +323,37 @@ def _mixed_outcomes(model: MixingModel) -> Callable[[Iterator[pa.RecordBatch]],
     return count
 
 
-def _sampled_decisions(share: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The decisions of a share of all tokens, with their contexts."""
+def _weight_sums(table: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Slope and curvature of the loss by node: one table of fixed size for each task."""
 
-    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, draw in _training_decisions(batches):
-            chosen = draw.astype(np.float64) <= share * 2.0**64
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(_SIZES) + len(_PAIRS[0]), _NODES))
+        for found in _training_decisions(batches):
             for at, node, bit in found.bits():
-                some = chosen[at]
-                at = at[some]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(draw[at].view(np.int64)), pa.array(node[some]),
-                        pa.array(bit[some].astype(np.int64)), *map(pa.array, found.contexts[:, at]),
-                    ],
-                    names=["draw", "node", "bit", *(f"c{i}" for i in range(len(_SIZES)))],
-                )
-
-    return choose
+                x = table[found.contexts[:, at], node]
+                p = _squash((x * weights[node].T).sum(axis=0))
+                error, bent = p - bit, x * (p * (1 - p))
+                for i in range(len(_SIZES)):
+                    sums[i] += np.bincount(node, error * x[i], _NODES)
+                for k, (i, j) in enumerate(zip(*_PAIRS), len(_SIZES)):
+                    sums[k] += np.bincount(node, bent[i] * x[j], _NODES)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["slot", "total"])
+
+    return add
+
+
+def mixing_weights(coded: DataFrame, table: np.ndarray) -> np.ndarray:
+    """Weights of the predictors by node, fitted to all decisions of the training texts."""
+    weights = np.full((_NODES, len(_SIZES)), 1 / len(_SIZES))
+    for _ in range(WEIGHT_STEPS):
+        found = coded.mapInArrow(_weight_sums(table, weights), "slot bigint, total double")
+        found = found.groupBy("slot").agg(F.sum("total").alias("total")).toArrow()
+        sums = np.zeros((len(_SIZES) + len(_PAIRS[0])) * _NODES)
+        sums[found.column("slot").to_numpy()] = found.column("total").to_numpy()
+        slopes, curves = np.split(sums.reshape(-1, _NODES), [len(_SIZES)])
+        weights = better_weights(weights, slopes, curves)
+    # The order of additions changes the last digits.
+    return np.round(weights, 6)
 
 
 def _summed(outcomes: DataFrame, size: int) -> np.ndarray:
@@ -353,8 +364,8 @@ def _summed(outcomes: DataFrame, size: int) -> np.ndarray:
     return total
 
 
-def fit(coded: DataFrame, tokens: int) -> MixingModel:
-    """Fit a model to the ``node`` and ``codes`` of all training texts, which have ``tokens`` tokens."""
+def fit(coded: DataFrame) -> MixingModel:
+    """Fit a model to the ``node`` and ``codes`` of all training texts."""
     # One table of outcomes for each task: their number follows the cluster, not the texts.
     coded = coded.coalesce(4 * coded.sparkSession.sparkContext.defaultParallelism)
     outcome = "slot bigint, zeros bigint, ones bigint"
@@ -362,14 +373,7 @@ def fit(coded: DataFrame, tokens: int) -> MixingModel:
     zeros, ones = seen.reshape(2, 2, _SLOTS, _NODES)
     # Each half of the texts is predicted from the other.
     crossed = np.concatenate([predictor_table(zeros[k], ones[k]) for k in (1, 0)])
-    sample = coded.mapInArrow(
-        _sampled_decisions(min(1.0, SAMPLE_TOKENS / max(tokens, 1))),
-        "draw bigint, node bigint, bit bigint, " + ", ".join(f"c{i} bigint" for i in range(len(_SIZES))),
-    ).toArrow()
-    draw, node, bit, *contexts = (c.to_numpy() for c in sample.columns)
-    order = np.lexsort((node, draw))
-    node, bit, contexts = node[order], bit[order], np.stack(contexts)[:, order]
-    weights = mixing_weights(crossed[contexts, node], node, bit)
+    weights = mixing_weights(coded, crossed)
     usual = np.tile(_squash(np.linspace(-8, 8, _BINS)), (_NODES, 1))
     mixed = _summed(
         coded.mapInArrow(_mixed_outcomes(MixingModel(crossed, weights, usual)), outcome), _NODES * _BINS
@@ -437,7 +441,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         f"id {id_type}, node bigint, n_tokens bigint, n_known bigint, base_score double, shares double,"
         " n_bytes bigint, codes binary",
     ).checkpoint()
-    model = fit(coded.where(~held_out_text("id")).select("node", "codes"), tokens)
+    model = fit(coded.where(~held_out_text("id")).select("node", "codes"))
     scored = coded.drop("node").mapInArrow(
         _scores(model),
         f"id {id_type}, n_tokens bigint, n_known bigint, base_score double, shares double,"

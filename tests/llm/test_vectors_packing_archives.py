@@ -9,16 +9,18 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from evlake.llm import web_archive
+from evlake.llm import mixing_model, web_archive
 from evlake.llm.decontamination import find_leaks, without_leaks
 from evlake.llm.embedding_duplicates import linked_vectors
 from evlake.llm.mixing_model import score_texts
 from evlake.llm.packing import best_bucket_lengths, pack_batches
 from evlake.llm.page_text import extract_texts, page_text
 from evlake.llm.web_archive import read_archives, warc_record, write_archives
+from evlake.llm.words import read_words
 
 
 @pytest.mark.parametrize("block", [8192, 40])
@@ -211,6 +213,26 @@ def test_language_model_beats_word_counts(spark):
     assert score_texts(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0
 
 
+def test_mixing_weights_come_from_all_tokens(spark):
+    """They equal those from sums over every token in one place, however many tokens and tasks there are."""
+    rng, coded = random.Random(4), []
+    texts = [" ".join(f"w{int(rng.paretovariate(0.5)) % 999}" for _ in range(400)) for _ in range(400)]
+    for words in read_words(pa.array(texts)):
+        keys, first = mixing_model.token_keys(words)
+        counts = np.unique(keys, return_inverse=True, return_counts=True)
+        data = mixing_model.token_codes(keys, first, counts[2][counts[1]]).astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        coded += [(len(coded) + k, bytearray(data[a:b].tobytes())) for k, (a, b) in enumerate(zip(first[:-1], first[1:]))]
+    table = np.random.default_rng(4).normal(size=(2 * mixing_model._SLOTS, mixing_model._NODES))
+    got = mixing_model.mixing_weights(spark.createDataFrame(coded, "node bigint, codes binary").repartition(5), table)
+
+    batch = pa.RecordBatch.from_pydict({"node": [k for k, _ in coded], "codes": pa.array([bytes(c) for _, c in coded], pa.binary())})
+    want = np.full(got.shape, 1 / got.shape[1])
+    for _ in range(mixing_model.WEIGHT_STEPS):
+        sums = next(mixing_model._weight_sums(table, want)([batch])).column("total").to_numpy().reshape(-1, len(got))
+        want = mixing_model.better_weights(want, sums[: got.shape[1]], sums[got.shape[1] :])
+    assert len(coded) == 400 and np.abs(got - want).max() < 1e-5 and np.abs(got - 0.25).max() > 0.1
+
+
 def test_word_order_of_every_training_text_counts(spark):
     rng = random.Random(8)
     common, rare = "the of and".split(), [f"w{k}" for k in range(400)]

@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import compute as pc
 from pyarrow import dataset, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,9 @@ BLOCK_EXAMPLES = 64
 LEAST_WEIGHT = 0.02
 #: Texts that are compared with the examples at once.
 QUERY_ROWS = 128
+#: Bytes of a stored model in one row, and rows that are passed on at once.
+PIECE_BYTES = 1 << 16
+PIECES = 64
 STEMS = (5, 7)
 _EDGES = list(b".,;:!?\"'()[]*#$%&|")
 
@@ -100,8 +104,11 @@ class ExampleIndex:
     def build(cls, terms: np.ndarray, idf: np.ndarray, rows: list) -> ExampleIndex:
         """``rows``: (id, label, term positions, counts) of each example with a known term."""
         example = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r[2]) for r in rows])
-        term = np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, dtype=np.int64)
-        weight = np.concatenate([[], *(unit(idf, r[2], r[3]) for r in rows)]).astype(np.float32)
+        term = np.concatenate([r[2] for r in rows]) if rows else np.zeros(0, dtype=np.int32)
+        weight = np.zeros(len(term), dtype=np.float32)
+        ends = np.cumsum([len(r[2]) for r in rows])
+        for r, end in zip(rows, ends, strict=True):
+            weight[end - len(r[2]) : end] = unit(idf, r[2], r[3])
         often = np.argsort(-np.bincount(term, minlength=len(terms)), kind="stable")[:BLOCK_TERMS]
         row = np.full(len(terms), -1)
         row[often] = np.arange(len(often))
@@ -113,12 +120,13 @@ class ExampleIndex:
             for lo in range(0, len(rows), BLOCK_EXAMPLES)
         ]
         highest = np.stack([b.max(axis=1) for b in blocks], axis=1) if len(often) else frequent
+        del frequent
         term, example, weight = term[~inside], example[~inside], weight[~inside]
+        start = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(terms)))])
         order = np.argsort(term, kind="stable")
         return cls(
             terms, idf, [r[0] for r in rows], np.array([r[1] for r in rows], dtype=np.float64),
-            blocks, highest, row, np.searchsorted(term[order], np.arange(len(terms) + 1)),
-            example[order], weight[order],
+            blocks, highest, row, start, example[order], weight[order],
         )
 
     def nearest(self, term: np.ndarray, count: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -234,43 +242,63 @@ def fit(
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [batch for batch in batches if len(batch)]
         if rows:
-            model = fit_examples(pa.Table.from_batches(rows), share, neighbours)
-            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], names=["model"])
+            yield from _pieces(fit_examples(rows, share, neighbours))
 
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "toxicity")
-    counted.repartition(1).mapInArrow(fit_all, "model binary").write.parquet(path)
+    counted.repartition(1).mapInArrow(fit_all, "piece int, model binary").write.parquet(path)
     return arrow_uri(qualified_uri(spark, path))
 
 
+def _pieces(model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    """The stored form of a model, in small pieces, so that no writer has to hold it as one value."""
+    stored = pickle.dumps(model, protocol=5)
+    starts = range(0, len(stored), PIECE_BYTES)
+    for lo in range(0, len(starts), PIECES):
+        part = [stored[at : at + PIECE_BYTES] for at in starts[lo : lo + PIECES]]
+        number = pa.array(range(lo, lo + len(part)), pa.int32())
+        yield pa.RecordBatch.from_arrays([number, pa.array(part, pa.binary())], names=["piece", "model"])
+
+
 @lru_cache(maxsize=1)
 def stored_model(uri: str) -> ToxicityModel:
     """The model that :func:`fit` stored; a worker reads it once."""
     filesystem, path = fs.FileSystem.from_uri(uri)
-    models = dataset.dataset(path, filesystem=filesystem, format="parquet", schema=pa.schema([("model", pa.binary())]))
-    stored = models.to_table().column("model")
-    if len(stored):
-        return pickle.loads(stored[0].as_py())
+    schema = pa.schema([("piece", pa.int32()), ("model", pa.binary())])
+    found = dataset.dataset(path, filesystem=filesystem, format="parquet", schema=schema)
+    pieces = {}
+    for batch in found.to_batches(batch_size=PIECES, batch_readahead=1, fragment_readahead=1):
+        pieces |= zip(batch.column("piece").to_pylist(), batch.column("model").to_pylist(), strict=True)
+    if pieces:
+        return pickle.loads(b"".join(pieces.pop(k) for k in range(len(pieces))))
     nothing = {"id": pa.int64(), "label": pa.int32(), "terms": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "place": pa.int64()}
-    return fit_examples(pa.schema(nothing.items()).empty_table(), 0.0)
+    return fit_examples([pa.RecordBatch.from_pylist([], pa.schema(nothing.items()))], 0.0)
 
 
-def fit_examples(counted: pa.Table, share: float, neighbours: int = 16) -> ToxicityModel:
-    """Index examples with their ``terms`` and ``counts``, and calibrate the vote on them."""
+def fit_examples(batches: list[pa.RecordBatch], share: float, neighbours: int = 16) -> ToxicityModel:
+    """Index examples with their ``terms`` and ``counts``, and calibrate the vote on them.
+
+    ``batches`` is emptied, so that the examples are not held twice.
+    """
+    counted = pa.Table.from_batches(batches)
+    batches.clear()
     counted = counted.take(np.argsort(counted.column("place").to_numpy(), kind="stable"))
-    label = counted.column("label").to_numpy()
+    ids, label = counted.column("id").to_pylist(), counted.column("label").to_numpy()
     size = np.bincount(label, minlength=2).astype(np.float64)
-    found = counted.column("terms").combine_chunks()
-    lengths = np.diff(found.offsets.to_numpy())
-    terms, at = np.unique(found.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    count = counted.column("counts").combine_chunks().flatten().to_numpy().astype(np.float64)
+    lengths = pc.list_value_length(counted.column("terms")).to_numpy()
+    count = pc.list_flatten(counted.column("counts")).to_numpy()
+    found = pc.list_flatten(counted.column("terms")).to_numpy()
+    del counted
+    terms, at = np.unique(found.view(np.uint64), return_inverse=True)
+    del found
+    at = at.astype(np.int32)
     in_other, in_toxic = (
         np.bincount(at[np.repeat(label == k, lengths)], minlength=len(terms)) for k in (0, 1)
     )
     rate = in_toxic * share / max(size[1], 1) + in_other * (1 - share) / max(size[0], 1)
     idf = (1 + np.log(1 / np.maximum(rate, 1e-9))) * surplus_weight(in_toxic, in_other, size)
     rows, background, ends = [], size.copy(), np.cumsum(lengths)
-    for i, key in enumerate(counted.column("id").to_pylist()):
+    for i, key in enumerate(ids):
         if lengths[i]:
             part = slice(ends[i] - lengths[i], ends[i])
             rows.append((key, label[i], at[part], count[part]))

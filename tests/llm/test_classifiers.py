@@ -5,6 +5,7 @@ import random
 import numpy as np
 import pytest
 
+from evlake.llm import toxicity
 from evlake.llm.quality import score_quality
 from evlake.llm.toxicity import ExampleIndex, score_toxicity, unit, without_toxic
 
@@ -72,6 +73,19 @@ def test_no_labels_and_no_documents(spark, tables, score):
     assert score(docs.limit(0), labels).count() == 0
 
 
+def test_model_is_stored_in_small_pieces(spark, tables, monkeypatch):
+    """No writer or reader has to hold the whole model as one value, and it is read back whole."""
+    monkeypatch.setattr(toxicity, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(toxicity, "PIECES", 3)
+    uri = toxicity.fit(*tables)
+    sizes = [len(r["model"]) for r in spark.read.parquet(uri).collect()]
+    # The task that stores the model has the usual size of a piece.
+    assert len(sizes) > 1 and max(sizes) <= 1 << 16
+    pieces = list(toxicity._pieces(toxicity.stored_model(uri)))
+    assert max(len(batch) for batch in pieces) == 3
+    assert 0.7 * sum(sizes) < sum(len(v) for batch in pieces for v in batch.column("model").to_pylist()) < 1.3 * sum(sizes)
+
+
 def test_nearest_examples_equal_all_cosines():
     rng = np.random.default_rng(1)
     idf = rng.uniform(1, 5, 40)

@@ -16,6 +16,9 @@ MODEL_COLUMNS = (
     "electric_utility", "legislative_district", "census_tract_2020",
 )
 
+#: Each level first counts one row in so many, to rule out most pairs; they only change the speed.
+PARTS = (16, 4)
+
 Pair = tuple[tuple[int, ...], int]
 
 
@@ -47,6 +50,21 @@ def _exceptions(hashed: DataFrame, wanted: list[Pair]) -> dict[Pair, int]:
     return {asked[r["set"], sets[r["set"]][r["place"]]]: r["exceptions"] for r in found}
 
 
+def _within(hashed: DataFrame, wanted: list[Pair], most: float) -> dict[Pair, int]:
+    """The wanted pairs with at most ``most`` exceptions, and how many they have.
+
+    Some of the rows never have more exceptions than all rows. So a pair with too many in a part of
+    the rows is out, and only the others are counted over all rows.
+    """
+    row = F.xxhash64(*hashed.columns)
+    for part in PARTS:
+        if wanted:
+            least = _exceptions(hashed.where(F.pmod(row, F.lit(part)) == 0), wanted)
+            wanted = [pair for pair in wanted if least.get(pair, 0) <= most]
+    counted = _exceptions(hashed, wanted) if wanted else {}
+    return {pair: n for pair, n in counted.items() if n <= most}
+
+
 def column_dependencies(
     df: DataFrame, columns: Sequence[str] = MODEL_COLUMNS, largest: int = 2, tolerance: float = 0.01
 ) -> DataFrame:
@@ -58,8 +76,8 @@ def column_dependencies(
     are never counted. The empty determinant means a nearly constant column. Nulls are equal. An
     empty table has no dependencies.
 
-    Each level is one pass over 64-bit hashes of the columns; only one number for each set of columns
-    reaches Spark's driver.
+    Each level is a pass over 64-bit hashes of the columns, after passes over parts of them; only one
+    number for each pair reaches Spark's driver.
     """
     spark = df.sparkSession
     hashed = df.select(*[F.xxhash64(quoted(c)).alias(f"h{i}") for i, c in enumerate(columns)]).persist()
@@ -74,9 +92,7 @@ def column_dependencies(
                 if column not in determinant
                 and not any((part, column) in found for k in range(size) for part in combinations(determinant, k))
             ]
-            if wanted:
-                counted = _exceptions(hashed, wanted)
-                found |= {pair: n for pair, n in counted.items() if n <= tolerance * total}
+            found |= _within(hashed, wanted, tolerance * total)
     finally:
         hashed.unpersist()
     rows = [([columns[c] for c in determinant], columns[column], n, n / total) for (determinant, column), n in found.items()]

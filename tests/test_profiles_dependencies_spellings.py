@@ -64,6 +64,24 @@ def test_dependencies_equal_every_set(spark):
     assert dependencies.column_dependencies(frame.limit(0), names).count() == 0
 
 
+def test_pairs_ruled_out_by_a_part_are_not_counted_over_all_rows(spark, monkeypatch):
+    """`twice` follows from `n`; nothing else is near to a dependency."""
+    rng = random.Random(5)
+    rows = [(n, 2 * n, rng.randrange(11), rng.randrange(13)) for n in (rng.randrange(40) for _ in range(4000))]
+    frame = spark.createDataFrame(rows, "n int, twice int, free int, other int")
+    count, counted = dependencies._exceptions, []
+
+    def look(hashed, wanted):
+        counted.append((hashed.count(), len(wanted)))
+        return count(hashed, wanted)
+
+    monkeypatch.setattr(dependencies, "_exceptions", look)
+    found = dependencies.column_dependencies(frame, ["n", "twice", "free", "other"], 2).collect()
+    assert sorted((r["determinant"], r["dependent"], r["exceptions"]) for r in found) == [(["n"], "twice", 0), (["twice"], "n", 0)]
+    whole = [pairs for rows, pairs in counted if rows == 4000]
+    assert whole == [2] and len(counted) > 3
+
+
 def _edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):

@@ -37,6 +37,9 @@ _BINS = 24
 #: Pairs of predictors whose products the curvature of the loss is summed from.
 _PAIRS = np.triu_indices(len(_SIZES))
 _CODE_BYTES = 3
+#: Class that stands for tokens which repeat a follower.
+_HIT = 32
+_AGES = np.log2(np.arange(1, 129)).astype(np.int32)
 
 
 def _logit(p: np.ndarray) -> np.ndarray:
@@ -95,47 +98,61 @@ def token_codes(keys: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.n
 
 @dataclass
 class Decisions:
-    """What the predictors may look at, for each token; all of it lies before the token."""
+    """What the predictors may look at, for each token; all of it lies before the token.
 
-    classes: np.ndarray
+    Tokens are sorted by class, and those that repeat a follower are last. So all decisions
+    at a node lie side by side, and those for 0 come first.
+    """
+
+    order: np.ndarray  # places of the sorted tokens in the texts
     contexts: np.ndarray  # predictor x token: rows of the predictor tables
     guessed: np.ndarray
-    hit: np.ndarray
+    starts: np.ndarray  # of each class among the tokens, then their number
 
     @classmethod
-    def of(cls, codes: np.ndarray, first: np.ndarray, training: bool = False) -> Decisions:
-        """In training, classes leave out the text's own words."""
-        n = len(codes)
-        classes = (codes >> 5 if training else codes) & 31
-        guessed, hit = codes >> 10 & 1 == 1, codes >> 11 & 1 == 1
-        text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-        place = np.arange(n) - first[text]
+    def of(cls, codes: np.ndarray, first: np.ndarray, half: np.ndarray | None = None) -> Decisions:
+        """In training, classes leave out the text's own words, and ``half`` (0 or 1) is that of each text.
+
+        Contexts of the second half lie behind those of the first.
+        """
+        n, sizes, opening = len(codes), np.diff(first), first[:-1]
+        classes = (codes if half is None else codes >> 5) & 31
+        guessed, hit = codes & 1 << 10 != 0, codes & 1 << 11 != 0
+        number = np.arange(n, dtype=np.int32)
+        place = number - np.repeat(opening.astype(np.int32), sizes)
 
         def back(values: np.ndarray, steps: int) -> np.ndarray:
             moved = np.zeros_like(values)
             moved[steps:] = values[: n - steps]
-            return np.where(place >= steps, moved, 0)
-
-        misses = np.maximum.accumulate(np.where(hit, -1, np.arange(n)))
-        streak = np.minimum(back(np.arange(n) - misses, 1), 7)
-        sums = np.concatenate([[0], np.cumsum(classes)])
-        mean = (sums[:-1] - sums[first[text]]) // np.maximum(place, 1)
-        age = np.minimum(np.log2(place + 1).astype(np.int64), 7)
+            for k in range(steps):
+                moved[opening[sizes > k] + k] = 0
+            return moved
+
+        misses = np.maximum.accumulate(np.where(hit, 0, number))
+        streak = np.minimum(back(number - misses, 1), 7)
+        sums = np.concatenate([[0], np.cumsum(classes, dtype=np.int64)])
+        mean = ((sums[:-1] - np.repeat(sums[opening], sizes)) / np.maximum(place, 1)).astype(np.int32)
         one, two = back(classes, 1), back(classes, 2)
-        contexts = np.stack([
-            one * 8 + streak, one * 32 + two, back(codes >> 12, 1), np.minimum(mean, 31) * 8 + age,
-        ])
-        contexts += np.cumsum([0, *_SIZES[:-1]])[:, None]
-        return cls(classes, contexts, guessed, hit)
-
-    def bits(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Tokens, node of the decision and its outcome, one decision after the other."""
-        at = np.flatnonzero(self.guessed)
-        yield at, np.full(len(at), _REPEAT), self.hit[at]
-        at = np.flatnonzero(~self.hit)
-        code = self.classes[at]
+        contexts = [one * 8 + streak, one * 32 + two, back(codes >> 12, 1), mean * 8 + _AGES[np.minimum(place, 127)]]
+        sorted_by = np.where(hit, _HIT, classes).astype(np.uint8)
+        order = np.argsort(sorted_by, kind="stable")
+        behind = 0 if half is None else np.repeat(half.astype(np.int32) * _SLOTS, sizes)
+        rows = np.empty((len(_SIZES), n), dtype=np.intp)
+        for row, context, start in zip(rows, contexts, np.cumsum([0, *_SIZES[:-1]], dtype=np.int32), strict=True):
+            row[:] = (context + (behind + start))[order]
+        starts = np.concatenate([[0], np.cumsum(np.bincount(sorted_by, minlength=_HIT + 1))])
+        return cls(order, rows, guessed[order], starts)
+
+    def nodes(self) -> Iterator[tuple[int, slice | np.ndarray, int]]:
+        """Each node with decisions, its tokens, and how many of them, the first ones, decide for 0."""
+        missed = np.flatnonzero(self.guessed[: self.starts[_HIT]])
+        yield _REPEAT, np.concatenate([missed, np.arange(self.starts[_HIT], len(self.order))]), len(missed)
         for depth in range(5):
-            yield at, (1 << depth) | (code >> (5 - depth)), (code >> (4 - depth)) & 1 == 1
+            width = _HIT >> depth
+            for low in range(0, _HIT, width):
+                start, ones, end = self.starts[[low, low + width // 2, low + width]]
+                if end > start:
+                    yield 1 << depth | low // width, slice(start, end), ones - start
 
 
 def predictor_table(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
@@ -146,6 +163,11 @@ def predictor_table(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return _logit((ones + 2 * usual) / (zeros + ones + 2))
 
 
+def by_node(table: np.ndarray) -> np.ndarray:
+    """A predictor table turned round, so that the slots of one node lie side by side."""
+    return np.ascontiguousarray(table.T)
+
+
 def better_weights(weights: np.ndarray, slopes: np.ndarray, curves: np.ndarray) -> np.ndarray:
     """One Newton step for the weights of each node, from sums over all decisions.
 
@@ -159,28 +181,32 @@ def better_weights(weights: np.ndarray, slopes: np.ndarray, curves: np.ndarray)
 
 @dataclass
 class MixingModel:
-    """Predictor tables (logits), mixing weights by node, and the final correction."""
+    """Predictor tables (logits by node and slot), mixing weights by node, and the final correction."""
 
     table: np.ndarray
     weights: np.ndarray
     correction: np.ndarray
 
-    def mixed(self, found: Decisions, at: np.ndarray, node: np.ndarray) -> np.ndarray:
-        return (self.table[found.contexts[:, at], node] * self.weights[node].T).sum(axis=0)
+    def mixed(self, found: Decisions, at: slice | np.ndarray, node: int) -> np.ndarray:
+        return self.weights[node] @ self.table[node][found.contexts[:, at]]
 
-    def _corrected(self, mixed: np.ndarray, node: np.ndarray) -> np.ndarray:
+    def _corrected(self, mixed: np.ndarray, node: int) -> np.ndarray:
         place = np.clip((mixed + 8) * ((_BINS - 1) / 16), 0, _BINS - 1.001)
-        low = place.astype(np.int64)
-        part = place - low
-        fixed = self.correction[node, low] * (1 - part) + self.correction[node, low + 1] * part
+        low = place.astype(np.intp)
+        known, steps = self.correction[node], np.diff(self.correction[node])
+        fixed = known[low] + steps[low] * (place - low)
         return np.clip((_squash(mixed) + fixed) / 2, 1e-6, 1 - 1e-6)
 
     def log10_probability(self, found: Decisions) -> np.ndarray:
         """log10 probability of each token's decisions, given the tokens before it in its text."""
-        total = np.zeros(len(found.classes))
-        for at, node, bit in found.bits():
+        # At most six factors of at least 1e-6.
+        product = np.ones(len(found.order))
+        for node, at, zeros in found.nodes():
             p = self._corrected(self.mixed(found, at, node), node)
-            total[at] += np.log10(np.where(bit, p, 1 - p))
+            p[:zeros] = 1 - p[:zeros]
+            product[at] *= p
+        total = np.empty(len(product))
+        total[found.order] = np.log10(product)
         return total
 
 
@@ -270,24 +296,19 @@ def _read_codes(column: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarra
     while row < len(column):
         stop = int(np.searchsorted(offsets, offsets[row] + CHUNK_BYTES // 2, side="right")) - 1
         stop = min(max(stop, row + 1), len(column))
-        part = data[offsets[row] : offsets[stop]].reshape(-1, _CODE_BYTES).astype(np.int64)
-        codes = part[:, 0] | part[:, 1] << 8 | part[:, 2] << 16
-        yield slice(row, stop), codes, (offsets[row : stop + 1] - offsets[row]) // _CODE_BYTES
+        part = data[offsets[row] : offsets[stop]].reshape(-1, _CODE_BYTES)
+        codes = np.zeros((len(part), 4), dtype=np.uint8)
+        codes[:, :_CODE_BYTES] = part
+        yield slice(row, stop), codes.view("<i4")[:, 0], (offsets[row : stop + 1] - offsets[row]) // _CODE_BYTES
         row = stop
 
 
 def _training_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[Decisions]:
-    """Decisions of training texts.
-
-    The texts fall into two halves, and contexts of the second lie behind those of the first.
-    """
+    """Decisions of training texts, which fall into two halves."""
     for batch in batches:
-        nodes = mix(batch.column("node").to_numpy().view(np.uint64))
+        halves = mix(batch.column("node").to_numpy().view(np.uint64)) & np.uint64(1)
         for rows, codes, first in _read_codes(batch.column("codes")):
-            found = Decisions.of(codes, first, training=True)
-            node = np.repeat(nodes[rows], np.diff(first))
-            found.contexts += _SLOTS * (node & np.uint64(1)).astype(np.int64)
-            yield found
+            yield Decisions.of(codes, first, halves[rows])
 
 
 def _outcomes(counts: np.ndarray) -> pa.RecordBatch:
@@ -300,24 +321,33 @@ def _outcomes(counts: np.ndarray) -> pa.RecordBatch:
 
 def _context_outcomes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Outcomes by context and node: one table of fixed size for each task."""
-    seen = np.zeros(2 * 2 * _SLOTS * _NODES, dtype=np.int64)
+    shape = (2 * _SLOTS, _HIT + 1, 2)
+    seen = np.zeros(np.prod(shape), dtype=np.int64)
     for found in _training_decisions(batches):
-        for at, node, bit in found.bits():
-            slot = (found.contexts[:, at] + 2 * _SLOTS * bit) * _NODES + node
-            seen += np.bincount(slot.ravel(), minlength=len(seen))
-    yield _outcomes(seen.reshape(2, -1))
+        token = 2 * np.repeat(np.arange(_HIT + 1), np.diff(found.starts)) + found.guessed
+        seen += np.bincount((found.contexts * (2 * _HIT + 2) + token).ravel(), minlength=len(seen))
+    # A token's class tells its outcome at every node.
+    seen = seen.reshape(shape)
+    counts = np.zeros((2, len(seen), _NODES), dtype=np.int64)
+    counts[0, :, _REPEAT], counts[1, :, _REPEAT] = seen[:, :_HIT, 1].sum(axis=1), seen[:, _HIT, 1]
+    classes = seen[:, :_HIT].sum(axis=2)
+    for depth in range(5):
+        halves = classes.reshape(len(seen), 1 << depth, 2, -1).sum(axis=3)
+        counts[:, :, 1 << depth : 2 << depth] = halves.transpose(2, 0, 1)
+    yield _outcomes(counts.reshape(2, -1))
 
 
 def _mixed_outcomes(model: MixingModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Outcomes by node and mixed prediction: one table of fixed size for each task."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(2 * _NODES * _BINS, dtype=np.int64)
+        seen = np.zeros((2, _NODES, _BINS), dtype=np.int64)
         for found in _training_decisions(batches):
-            for at, node, bit in found.bits():
+            for node, at, zeros in found.nodes():
                 place = np.rint((model.mixed(found, at, node) + 8) * ((_BINS - 1) / 16))
-                slot = (bit * _NODES + node) * _BINS + np.clip(place, 0, _BINS - 1).astype(np.int64)
-                seen += np.bincount(slot, minlength=len(seen))
+                place = np.clip(place, 0, _BINS - 1).astype(np.intp)
+                seen[0, node] += np.bincount(place[:zeros], minlength=_BINS)
+                seen[1, node] += np.bincount(place[zeros:], minlength=_BINS)
         yield _outcomes(seen.reshape(2, -1))
 
     return count
@@ -325,18 +355,18 @@ def _mixed_outcomes(model: MixingModel) -> Callable[[Iterator[pa.RecordBatch]],
 
 def _weight_sums(table: np.ndarray, weights: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Slope and curvature of the loss by node: one table of fixed size for each task."""
+    table = by_node(table)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(_SIZES) + len(_PAIRS[0]), _NODES))
         for found in _training_decisions(batches):
-            for at, node, bit in found.bits():
-                x = table[found.contexts[:, at], node]
-                p = _squash((x * weights[node].T).sum(axis=0))
-                error, bent = p - bit, x * (p * (1 - p))
-                for i in range(len(_SIZES)):
-                    sums[i] += np.bincount(node, error * x[i], _NODES)
-                for k, (i, j) in enumerate(zip(*_PAIRS), len(_SIZES)):
-                    sums[k] += np.bincount(node, bent[i] * x[j], _NODES)
+            for node, at, zeros in found.nodes():
+                x = table[node][found.contexts[:, at]]
+                p = _squash(weights[node] @ x)
+                bent = p * (1 - p)
+                p[zeros:] -= 1
+                sums[: len(_SIZES), node] += x @ p
+                sums[len(_SIZES) :, node] += ((x * bent) @ x.T)[_PAIRS]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(sums.size)), pa.array(sums.ravel())], names=["slot", "total"])
 
     return add
@@ -376,10 +406,10 @@ def fit(coded: DataFrame) -> MixingModel:
     weights = mixing_weights(coded, crossed)
     usual = np.tile(_squash(np.linspace(-8, 8, _BINS)), (_NODES, 1))
     mixed = _summed(
-        coded.mapInArrow(_mixed_outcomes(MixingModel(crossed, weights, usual)), outcome), _NODES * _BINS
+        coded.mapInArrow(_mixed_outcomes(MixingModel(by_node(crossed), weights, usual)), outcome), _NODES * _BINS
     ).reshape(2, _NODES, _BINS)
     correction = (mixed[1] + 20 * usual) / (mixed.sum(axis=0) + 20)
-    return MixingModel(predictor_table(zeros.sum(axis=0), ones.sum(axis=0)), weights, correction)
+    return MixingModel(by_node(predictor_table(zeros.sum(axis=0), ones.sum(axis=0))), weights, correction)
 
 
 def _scores(model: MixingModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

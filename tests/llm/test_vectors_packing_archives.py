@@ -233,6 +233,29 @@ def test_mixing_weights_come_from_all_tokens(spark):
     assert len(coded) == 400 and np.abs(got - want).max() < 1e-5 and np.abs(got - 0.25).max() > 0.1
 
 
+def test_decisions_at_each_node_are_those_of_every_token():
+    """One pass over sorted tokens gives what a walk from token to token gives, in the same order of bits."""
+    rng, first = np.random.default_rng(6), np.array([0, 1, 3, 400])
+    guessed = rng.random(400) < 0.5
+    guessed[first[:-1]] = False
+    hit = guessed & (rng.random(400) < 0.5)
+    classes, part = rng.integers(0, 32, 400), rng.integers(0, 4096, 400)
+    found = mixing_model.Decisions.of((classes | guessed << 10 | hit << 11 | part << 12).astype("<i4"), first)
+    got = Counter()
+    for node, at, zeros in found.nodes():
+        places = found.order[at].tolist()
+        got.update((node, place, int(k >= zeros)) for k, place in enumerate(places))
+    want = Counter((32, int(t), int(hit[t])) for t in np.flatnonzero(guessed))
+    for t in np.flatnonzero(~hit):
+        bits = f"{classes[t]:05b}"
+        want.update((int("1" + bits[:depth], 2), int(t), int(bits[depth])) for depth in range(5))
+    assert got == want
+    contexts = np.empty_like(found.contexts)
+    contexts[:, found.order] = found.contexts
+    before = [0 if t in first else part[t - 1] for t in range(400)]
+    assert (contexts[2] - contexts[2, 0] == before).all()
+
+
 def test_word_order_of_every_training_text_counts(spark):
     rng = random.Random(8)
     common, rare = "the of and".split(), [f"w{k}" for k in range(400)]

@@ -9,15 +9,15 @@ example among the nearest is skipped.
 
 from __future__ import annotations
 
+import io
 import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import compute as pc
-from pyarrow import dataset, fs
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -260,17 +260,43 @@ def _pieces(model: ToxicityModel) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([number, pa.array(part, pa.binary())], names=["piece", "model"])
 
 
-@lru_cache(maxsize=1)
+class _Stored(io.RawIOBase):
+    """The bytes of a stored model, of which only the piece being read is held."""
+
+    def __init__(self, files: list[str], filesystem: fs.FileSystem) -> None:
+        self._pieces = self._read_files(files, filesystem)
+        self._rest = memoryview(b"")
+
+    @staticmethod
+    def _read_files(files: list[str], filesystem: fs.FileSystem) -> Iterator[memoryview]:
+        for file in files:
+            with filesystem.open_input_file(file) as source:
+                for batch in parquet.ParquetFile(source).iter_batches(PIECES, columns=["model"], use_threads=False):
+                    yield from (memoryview(piece.as_buffer()).cast("B") for piece in batch.column(0))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, target: memoryview) -> int:
+        self._rest = self._rest or next(self._pieces, memoryview(b""))
+        size = min(len(target), len(self._rest))
+        target[:size] = self._rest[:size]
+        self._rest = self._rest[size:]
+        return size
+
+
 def stored_model(uri: str) -> ToxicityModel:
-    """The model that :func:`fit` stored; a worker reads it once."""
+    """The model that :func:`fit` stored.
+
+    Each task reads it and lets go of it at its end: Spark's workers live on, and what they
+    kept would be missing for the work that follows.
+    """
     filesystem, path = fs.FileSystem.from_uri(uri)
-    schema = pa.schema([("piece", pa.int32()), ("model", pa.binary())])
-    found = dataset.dataset(path, filesystem=filesystem, format="parquet", schema=schema)
-    pieces = {}
-    for batch in found.to_batches(batch_size=PIECES, batch_readahead=1, fragment_readahead=1):
-        pieces |= zip(batch.column("piece").to_pylist(), batch.column("model").to_pylist(), strict=True)
-    if pieces:
-        return pickle.loads(b"".join(pieces.pop(k) for k in range(len(pieces))))
+    # One task wrote the pieces in order; files of one task have rising names.
+    files = sorted(f.path for f in filesystem.get_file_info(fs.FileSelector(path)) if f.path.endswith(".parquet"))
+    stored = io.BufferedReader(_Stored(files, filesystem), PIECE_BYTES)
+    if stored.peek(1):
+        return pickle.load(stored)
     nothing = {"id": pa.int64(), "label": pa.int32(), "terms": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "place": pa.int64()}
     return fit_examples([pa.RecordBatch.from_pylist([], pa.schema(nothing.items()))], 0.0)
 
@@ -346,7 +372,7 @@ def _score(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                             {"example": str(index.ids[b]), "label": int(index.labels[b]), "cosine": c}
                             for b, c in zip(best[:3], cosines.tolist(), strict=False)
                         ]
-                part = batch.slice(words.row, words.rows)
+                part = batch.slice(words.row, words.rows).drop_columns(["text"])
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(model.score(votes)), pa.array(proof, evidence)],
                     names=[*part.schema.names, "score", "evidence"],
@@ -373,7 +399,7 @@ def score_toxicity(
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(
         _score(uri),
-        f"id {id_type}, node bigint, text string, score double,"
+        f"id {id_type}, node bigint, score double,"
         " evidence array<struct<example: string, label: int, cosine: double>>",
     )
     return scored.select(

@@ -1,8 +1,10 @@
 """Toxicity and quality on made-up documents: held-out accuracy, exact search, odd rows."""
 
+import gc
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from evlake.llm import toxicity
@@ -86,6 +88,16 @@ def test_model_is_stored_in_small_pieces(spark, tables, monkeypatch):
     assert 0.7 * sum(sizes) < sum(len(v) for batch in pieces for v in batch.column("model").to_pylist()) < 1.3 * sum(sizes)
 
 
+def test_workers_let_go_of_the_model(spark, tables):
+    def held(batches):
+        found = sum(type(x).__name__ == "ToxicityModel" for x in gc.get_objects())
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"held": [found] * len(batch)})
+
+    assert score_toxicity(*tables).where("score >= 0").count() > 0
+    assert spark.range(64).repartition(16).mapInArrow(held, "held bigint").agg({"held": "sum"}).first()[0] == 0
+
+
 def test_nearest_examples_equal_all_cosines():
     rng = np.random.default_rng(1)
     idf = rng.uniform(1, 5, 40)

@@ -59,6 +59,42 @@ def test_merge_rewrites_only_changed_months(spark, workdir):
     assert changes == [(1, s) for s in "abcde"] + [(2, s) for s in "adn"]
 
 
+def rows_in(spark, root, table):
+    return spark.read.parquet(f"{root}/{table}").count()
+
+
+def test_merge_writes_only_changed_records(spark, workdir):
+    root = f"{workdir}/current"
+    current.merge_batch(spark, root, frame(spark, [(f"r{k}", "1", "0", {"city": "A"}) for k in range(50)]))
+    assert current.merge_batch(spark, root, frame(spark, [("r7", "2", "0", {"city": "B"}), ("new", "1", "0", {})])) == 2
+    assert [rows_in(spark, root, t) for t in (current.REGISTRATIONS, current.FACT)] == [52, 52]
+    found = stored(spark, root)
+    assert len(found) == 51 and found["r7"] == ("2", "1970-01-01", "B") and found["r8"] == ("1", "1970-01-01", "A")
+
+
+def test_months_with_many_folders_are_written_anew(spark, workdir, monkeypatch):
+    monkeypatch.setattr(current, "MOST_FOLDERS", 2)
+    monkeypatch.setattr(current, "TASK_RECORDS", 2)
+    root, want = f"{workdir}/current", {}
+    for n in range(1, 6):
+        # A record that stays, one that changes each time, one that changes its month, and a new one.
+        batch = {"stays": ("1", 0), "changes": (str(n), 0), "moves": (str(n), 40 * (n % 2)), f"new{n}": ("1", 0)}
+        current.merge_batch(spark, root, frame(spark, [(s, u, str(d * DAY), {"city": u}) for s, (u, d) in batch.items()]), keep_changes=True)
+        want |= {s: (u, "1970-02-01" if d else "1970-01-01", u) for s, (u, d) in batch.items()}
+        assert stored(spark, root) == want
+    months = current.valid_months(spark, root)[1]
+    assert max(len(m.folders) for m in months.values()) <= 2 and sum(m.records for m in months.values()) == len(want)
+    changes = sorted((r["merge"], r["sid"]) for r in current.read_changes(spark, root).collect())
+    assert changes == sorted([(1, "stays")] + [(n, s) for n in range(1, 6) for s in ("changes", "moves", f"new{n}")])
+
+
+def test_values_that_move_between_columns_are_a_change(spark, workdir):
+    root = f"{workdir}/current"
+    current.merge_batch(spark, root, frame(spark, [("a", "1", "0", {"city": None, "county": "X"})]))
+    assert current.merge_batch(spark, root, frame(spark, [("a", "1", "0", {"city": "X", "county": None})])) == 1
+    assert stored(spark, root)["a"][2] == "X"
+
+
 def test_interrupted_merge_leaves_no_trace(spark, workdir, monkeypatch):
     root = f"{workdir}/current"
     current.merge_batch(spark, root, frame(spark, [("a", "1", "0", {"city": "A"})]))

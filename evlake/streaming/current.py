@@ -24,11 +24,11 @@ def keep_current(
     """Merge the Parquet files of registrations that arrive in ``source_dir`` into the table under ``root``.
 
     The stored table is the state: each micro-batch is merged by :func:`evlake.plans.current.merge_batch`,
-    which keeps the newest version of each record, however late it arrives, and rewrites only the months
+    which keeps the newest version of each record, however late it arrives, and writes only the records
     that change. Of versions with equal times, the one in the later file counts. A micro-batch that is
     repeated after a failure finds its rows stored and changes nothing. Only records that changed are
     passed on, as the rows of :func:`evlake.plans.current.read_changes`. The longer the time between
-    triggers, the fewer times a month is written.
+    triggers, the fewer times the stored keys are compared.
     """
     ensure_dir(spark, source_dir)
     reader = spark.readStream.schema(RAW_REGISTRATION_SCHEMA).option("maxFileAge", ANY_FILE_AGE)

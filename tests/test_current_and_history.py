@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from evlake.operators import revisions
 from evlake.plans import current, jobs
 from evlake.schemas import BEV, PHEV, RECORD_FIELDS, TYPED_REGISTRATION_SCHEMA
+from evlake.streaming.current import keep_current
 
 DAY = 86_400
 
@@ -72,6 +73,16 @@ def test_merge_writes_only_changed_records(spark, workdir):
     assert len(found) == 51 and found["r7"] == ("2", "1970-01-01", "B") and found["r8"] == ("1", "1970-01-01", "A")
 
 
+def test_stream_stores_each_change_once(spark, workdir):
+    source, root = f"{workdir}/arrivals", f"{workdir}/current"
+    for n in (1, 2, 3):
+        rows = frame(spark, [(f"new{n}", "1", "0", {}), ("changes", str(n), "0", {"city": str(n)}), ("stays", "1", "0", {})])
+        rows.select([F.col(c).cast("string") for c in rows.columns]).coalesce(1).write.mode("append").parquet(source)
+        keep_current(spark, source, root, f"{workdir}/checkpoint", max_files_per_trigger=1).awaitTermination()
+    assert {s: r[0] for s, r in stored(spark, root).items()} == {"new1": "1", "new2": "1", "new3": "1", "changes": "3", "stays": "1"}
+    assert rows_in(spark, root, current.REGISTRATIONS) == current.read_changes(spark, root).count() == 7
+
+
 def test_months_with_many_folders_are_written_anew(spark, workdir, monkeypatch):
     monkeypatch.setattr(current, "MOST_FOLDERS", 2)
     monkeypatch.setattr(current, "TASK_RECORDS", 2)
